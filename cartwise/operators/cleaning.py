@@ -119,3 +119,19 @@ def passing_purchase_lines(lines: DataFrame, households: DataFrame, products: Da
     """Cleaned lines with no failure reason: the rows a load may accept."""
     flagged = flag_line_problems(lines, households, products)
     return clean_purchase_lines(flagged.where(F.size("reasons") == 0).drop("purchase_date", "reasons"))
+
+
+def merge_current_households(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert current household rows: per key the newer ``updated_at`` wins.
+
+    Both inputs have the shape of :func:`current_households`; ``versions`` adds up.
+    """
+    both = existing.select(*incoming.columns).unionByName(incoming)
+    order_fields = [(-F.unix_micros("updated_at")).alias("neg_updated")]
+    for c in HOUSEHOLD_ATTRS:
+        order_fields += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    best = both.groupBy("hshd_num").agg(
+        F.min(F.struct(*order_fields, F.col("updated_at").alias("updated_at"))).alias("best"),
+        F.sum("versions").alias("versions"))
+    return best.select("hshd_num", *[F.col(f"best.{c}").alias(c) for c in HOUSEHOLD_ATTRS],
+                       F.col("best.updated_at").alias("updated_at"), "versions")
