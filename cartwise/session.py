@@ -63,14 +63,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def data_fingerprint(spark: SparkSession, root: str) -> str:
+    """A short tag for the data set under ``root``: its path and its files' sizes and times."""
+    parts = [root.rstrip("/")]
+    try:
+        jvm = spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
+            parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    except Exception:  # an unlistable root is identified by its path alone
+        pass
+    return hashlib.md5("|".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
 def dataset_folder(spark: SparkSession, root: str, purpose: str) -> str:
     """A stable folder under the work root for artifacts derived from ``root``.
 
-    Models trained on one data set are stored apart from those of another, so a
-    stored model is only reused for the data it was trained on.
+    Models trained on one data set are stored apart from those of another (and
+    from an earlier state of the same folder), so a stored model is only reused
+    for the data it was trained on.
     """
-    tag = hashlib.md5(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{work_root(spark)}/cartwise/{tag}/{purpose}"
+    return f"{work_root(spark)}/cartwise/{data_fingerprint(spark, root)}/{purpose}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
