@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cartwise.functions.keys import seeded_hash
 
 PREFIX_CHARS = 4
+# Above this many kept rows a top-n would hold too much per task; rank in place instead.
+TOP_N_LIMIT = 100_000
 
 
 def hash_rank(df: DataFrame, key: str, seed: int, strata: str | None = None) -> DataFrame:
@@ -74,11 +76,14 @@ def random_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
 def sample_keys(df: DataFrame, key: str, n: int | None = 2000, seed: int = 42) -> DataFrame:
     """Distinct non-null keys ordered by seeded hash; the first n (all when None or fewer).
 
-    With a size, this is a distributed top-n (each task keeps n candidates).
+    A small size is a distributed top-n (each task keeps n candidates); a large
+    size or None ranks every key in place by hash prefix.
     """
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    if n is None:
+    if n is None or n > TOP_N_LIMIT:
         ranked = hash_rank(keys, key, seed)
+        if n is not None:
+            ranked = ranked.where(F.col("_rank") <= int(n))
         return ranked.select(key, F.col("_rank").cast("int").alias("sample_rank"))
     hashed = keys.withColumn("_h", seeded_hash(key, seed))
     top = hashed.orderBy("_h", key).limit(int(n))
