@@ -29,11 +29,12 @@ def _target_frame(encoded: DataFrame, position: int) -> DataFrame:
 
 
 def train_associations(encoded_train: DataFrame, vocabulary: list[str], max_targets: int | None = 10,
-                       trees: int = 50, seed: int = 42, max_depth: int = 30, parallelism: int = 4) -> DataFrame:
+                       trees: int = 50, seed: int = 42, max_depth: int = 30, parallelism: int | None = None) -> DataFrame:
     """Importance of every other commodity for each of the first ``max_targets`` targets.
 
     A target that is constant in the training baskets gets all-zero importances.
-    The per-target fits are independent Spark jobs and are submitted concurrently.
+    The per-target fits are independent Spark jobs and are submitted concurrently
+    (one thread per target, at most 16, unless ``parallelism`` says otherwise).
     """
     spark = encoded_train.sparkSession
     targets = vocabulary if max_targets is None else vocabulary[:max_targets]
@@ -56,12 +57,14 @@ def train_associations(encoded_train: DataFrame, vocabulary: list[str], max_targ
             return [(target, p, 0.0) for p in predictors]
         forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, seed=seed,
                                         impurity="gini", bootstrap=True, featureSubsetStrategy="sqrt",
-                                        maxDepth=max_depth, maxBins=2)
+                                        maxDepth=max_depth, maxBins=2, cacheNodeIds=True,
+                                        checkpointInterval=10)
         model = forest.fit(_target_frame(data, i))
         imp = model.featureImportances.toArray()
         return [(target, p, float(imp[j])) for j, p in enumerate(predictors)]
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism or min(len(targets), 16)
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         rows = [r for part in pool.map(fit, range(len(targets))) for r in part]
     data.unpersist()
     return spark.createDataFrame(rows, SCORE_SCHEMA)

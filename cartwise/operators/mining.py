@@ -18,8 +18,11 @@ def basket_sets(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def fit_itemsets(sets: DataFrame, min_support: float = 0.02, min_confidence: float = 0.2):
     """Fit FP-growth on basket sets; returns (model, number of baskets)."""
+    sets = sets.persist()
     n = sets.count()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(sets)
+    parts = max(sets.sparkSession.sparkContext.defaultParallelism, sets.rdd.getNumPartitions())
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence,
+                     numPartitions=parts).fit(sets)
     return model, n
 
 

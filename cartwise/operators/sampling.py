@@ -56,6 +56,7 @@ def largest_remainder_quotas(class_counts: dict, fraction: float) -> dict:
 def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float = 0.4,
                      seed: int = 42) -> DataFrame:
     """Add ``split`` ('train'/'test'): exact per-class test quotas, smallest hashes to test."""
+    df = df.persist()
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
     quotas = largest_remainder_quotas(counts, test_fraction)
     ranked = hash_rank(df, key, seed, strata=label)
@@ -66,6 +67,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float =
 
 def random_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Unstratified exact split: the ceil(fraction * n) smallest hashes are the test part."""
+    df = df.persist()
     n = df.count()
     quota = math.ceil(round(test_fraction * n, 9))
     ranked = hash_rank(df, key, seed)

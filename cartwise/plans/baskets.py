@@ -11,13 +11,13 @@ from cartwise.plans.explore import ATTACH_COMMODITY_SQL
 
 
 def sampled_items(spark: SparkSession, root: str, n: int | None = 2000, seed: int = 42) -> DataFrame:
-    lines, prod = tables(spark, root, "purchase_lines", "products")
+    lines, prod = tables(spark, root, "purchase_lines", "products", spread=True)
     return B.basket_items(lines, prod, B.sample_baskets(lines, n, seed))
 
 
 def sample_baskets(spark: SparkSession, root: str, n: int | None = 2000, seed: int = 42) -> DataFrame:
     """Seeded sample of distinct basket numbers."""
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     return B.sample_baskets(lines, n, seed)
 
 
@@ -94,7 +94,7 @@ FROM i, v GROUP BY i.basket_num"""
 
 def split_baskets(spark: SparkSession, root: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Exact seeded 80/20 split of the sampled baskets."""
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     return B.split_baskets(B.sample_baskets(lines), test_fraction, seed).select("basket_num", "split")
 
 
@@ -106,12 +106,12 @@ SELECT basket_num, CASE WHEN ROW_NUMBER() OVER (ORDER BY md5('42:' || basket_num
 
 def frequent_commodity_sets(spark: SparkSession, root: str, min_support: float = 0.02) -> DataFrame:
     """All commodity sets bought together in at least ``min_support`` of the baskets."""
-    lines, prod = tables(spark, root, "purchase_lines", "products")
+    lines, prod = tables(spark, root, "purchase_lines", "products", spread=True)
     return M.frequent_commodity_sets(M.basket_sets(lines, prod), min_support)
 
 
 def commodity_association_rules(spark: SparkSession, root: str, min_support: float = 0.02,
                                 min_confidence: float = 0.2) -> DataFrame:
     """Association rules between commodities with support, confidence and lift."""
-    lines, prod = tables(spark, root, "purchase_lines", "products")
+    lines, prod = tables(spark, root, "purchase_lines", "products", spread=True)
     return M.association_rules(M.basket_sets(lines, prod), min_support, min_confidence)

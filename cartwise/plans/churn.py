@@ -19,7 +19,7 @@ FEATURES = list(FE.FEATURES)
 def activity_windows(spark: SparkSession, root: str, as_of=None, recent_days: int = 30,
                      mid_days: int = 90) -> DataFrame:
     """The churn anchor date and the starts of the recent and mid windows (one row)."""
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     return FE.activity_windows(lines, as_of, recent_days, mid_days).as_frame(spark)
 
 
@@ -30,7 +30,7 @@ FROM (SELECT {purchase_date()} AS d FROM purchase_lines) x"""
 
 def lifetime_activity(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime spend, baskets, lines and first and last purchase per household."""
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     return FE.lifetime_activity(lines)
 
 
@@ -44,7 +44,7 @@ FROM (SELECT *, {purchase_date()} AS d FROM purchase_lines) t WHERE hshd_num IS
 def household_behavior(spark: SparkSession, root: str, as_of=None, recent_days: int = 30,
                        mid_days: int = 90) -> DataFrame:
     """Recent, mid and lifetime activity per household."""
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     windows = FE.activity_windows(lines, as_of, recent_days, mid_days)
     return FE.household_behavior(lines, windows)
 
@@ -70,7 +70,7 @@ FROM a GROUP BY hshd_num"""
 def churn_features(spark: SparkSession, root: str, as_of=None, recent_days: int = 30, mid_days: int = 90,
                    drop_threshold: float = 0.8) -> DataFrame:
     """Labelled churn feature table: nine features and the label per household."""
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     windows = FE.activity_windows(lines, as_of, recent_days, mid_days)
     return FE.churn_features(lines, windows, drop_threshold)
 
@@ -109,7 +109,7 @@ FROM (SELECT request_id, CASE WHEN COALESCE(json_valid(payload), FALSE) THEN pay
 
 def churn_rate_by_demographic(spark: SparkSession, root: str) -> DataFrame:
     """Share of churned households by income range and loyalty flag."""
-    lines, hh = tables(spark, root, "purchase_lines", "households")
+    lines, hh = tables(spark, root, "purchase_lines", "households", spread=True)
     feats = FE.churn_features(lines, FE.activity_windows(lines))
     return FE.churn_rate_by_demographic(feats, C.current_households(hh))
 

@@ -22,7 +22,7 @@ def _folder(spark, root, path, name):
 
 def clean_purchase_lines(spark: SparkSession, root: str, output_path: str | None = DEFAULT) -> DataFrame:
     """Typed, trimmed purchase lines written as a table; every input row is kept."""
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     cleaned = C.clean_purchase_lines(lines)
     if output_path is None:
         return cleaned
@@ -40,7 +40,7 @@ def quarantine_purchase_lines(spark: SparkSession, root: str, output_path: str |
     With an output folder, one pass writes both tables: ``quarantine`` (failing
     rows as delivered) and ``clean`` (passing rows, cleaned).
     """
-    lines, hh, prod = tables(spark, root, "purchase_lines", "households", "products")
+    lines, hh, prod = tables(spark, root, "purchase_lines", "households", "products", spread=True)
     flagged = C.flag_line_problems(lines, hh, prod)
     if output_path is None:
         return C.quarantine_purchase_lines(lines, hh, prod)
@@ -122,7 +122,7 @@ def profile_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """How late purchase lines arrive, per UTC load date."""
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     return _late_arrival(lines)
 
 

@@ -183,7 +183,7 @@ def score_requests(model: PipelineModel, inputs: DataFrame) -> DataFrame:
 def score_all_households(spark: SparkSession, root: str, output_path: str | None = "default") -> DataFrame:
     """Current churn risk of every household with the stored forest, written as a table."""
     model, _ = load_or_train(spark, root)
-    (lines,) = tables(spark, root, "purchase_lines")
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
     feats = FE.churn_features(lines, FE.activity_windows(lines))
     scored = MO.churn_scores(model, feats, ["hshd_num"]).select(
         "hshd_num", "churn_prediction", "churn_probability",

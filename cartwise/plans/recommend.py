@@ -26,7 +26,7 @@ def basket_model_store(spark: SparkSession, root: str) -> str:
 def fit_basket_model(spark: SparkSession, root: str, n: int | None = 2000, max_targets: int | None = 10,
                      trees: int = 50, seed: int = 42):
     """(vocabulary table, score table) learned from the training part of the sampled baskets."""
-    lines, prod = tables(spark, root, "purchase_lines", "products")
+    lines, prod = tables(spark, root, "purchase_lines", "products", spread=True)
     sampled = B.sample_baskets(lines, n, seed)
     items = B.basket_items(lines, prod, sampled).cache()
     vocabulary = B.commodity_vocabulary(items).cache()
@@ -72,7 +72,7 @@ def recommend_for_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_for_baskets(spark: SparkSession, root: str, output_path: str | None = "default") -> DataFrame:
     """Up to five further commodities for every basket of the purchase history, written as a table."""
-    lines, prod = tables(spark, root, "purchase_lines", "products")
+    lines, prod = tables(spark, root, "purchase_lines", "products", spread=True)
     vocabulary, scores = stored_scores(spark, root)
     ranked = AS.rank_predictors(scores, vocabulary)
     sets = basket_sets(lines, prod)

@@ -22,6 +22,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table; column names are trimmed, values are untouched."""
-    return strip_column_names(spark.read.parquet(table_path(root, name)))
+# The line feed is the one table whose size tracks the business; the others are dimensions or logs.
+FEED_TABLES = ("purchase_lines",)
+
+
+def read_table(spark: SparkSession, root: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read one stored table; column names are trimmed, values are untouched.
+
+    ``min_partitions`` sets a floor on scan parallelism: when the files split
+    into fewer read tasks than that (a few very large row groups), rows are
+    spread round-robin so later CPU-heavy steps use every core.  Large data
+    sets already scan in many more tasks, so the floor never adds a shuffle there.
+    """
+    df = strip_column_names(spark.read.parquet(table_path(root, name)))
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(int(min_partitions))
+    return df

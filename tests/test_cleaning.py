@@ -95,3 +95,16 @@ def test_approx_top_products_bound(spark, small_root):
     _, exact = duckdb_rows("SELECT product_num, COUNT(*) FROM purchase_lines GROUP BY 1 ORDER BY 2 DESC, 1",
                            small_root)
     assert [(r.product_num, int(r.lines)) for r in got] == [(p, c) for p, c in exact[:20]]
+
+
+def test_shape_dispatch_equals_trying_every_layout(spark):
+    import os
+    from pyspark.sql import functions as F
+    from cartwise.functions.dates import parse_purchase_date, parse_purchase_date_any
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "purchase_lines.parquet")
+    extra = spark.createDataFrame([(s,) for s in ["2019-02-30", "31-FEB-20", "5-AUG-20", "12/31/2019", "2020-8-5",
+                                                  " 2020-01-01 ", "2020-08-05 00:00:00", "05-aug-20", "1/1/20",
+                                                  "2020/01/01", "", None]], "purchase_raw string")
+    raw = spark.read.parquet(odd).select("purchase_raw").unionByName(extra).distinct()
+    diff = raw.where(~parse_purchase_date("purchase_raw").eqNullSafe(parse_purchase_date_any("purchase_raw")))
+    assert diff.count() == 0
