@@ -108,3 +108,10 @@ def test_split_is_exact_and_partition_independent(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     per = {(r.y, r.split): r["count"] for r in a.groupBy("y", "split").count().collect()}
     assert per[(1, "test")] == 134 and per[(0, "test")] == 268
+
+
+def test_sample_cutoff_path_is_exact(spark):
+    df = spark.range(0, 300000).select((F.col("id") % 150000).alias("k"))
+    got = [r.k for r in SA.sample_keys(df, "k", 500, 42).orderBy("sample_rank").collect()]
+    full = SA.hash_rank(df.select("k").distinct(), "k", 42).where("_rank <= 500").orderBy("_rank")
+    assert got == [r.k for r in full.collect()]
