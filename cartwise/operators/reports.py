@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.operators.cleaning import clean_households, clean_products
+from cartwise.operators.cleaning import clean_households, clean_products, product_commodity
 
 
 def exact_mean(total: Column, count: Column) -> Column:
@@ -142,3 +142,38 @@ def top_product_pairs(lines: DataFrame, products: DataFrame, k: int = 100) -> Da
              F.col("commodity1").asc_nulls_first(), F.col("commodity2").asc_nulls_first()]
     top = counted.orderBy(*order).limit(int(k))
     return rank_rows(top, order).select("product1", "product2", "commodity1", "commodity2", "frequency", "rank")
+
+
+def store_region_spend(lines: DataFrame) -> DataFrame:
+    """Lines, baskets, households and spend per store region and stored (year, week).
+
+    Regions arrive padded and in mixed case, so they are trimmed, null tokens
+    removed and upper-cased; a missing region forms its own group.
+    """
+    from cartwise.functions.text import clean_text
+    kept = lines.where(F.col("year").isNotNull() & F.col("week_num").isNotNull()) \
+        .withColumn("store_region", F.upper(clean_text("store_r")))
+    return kept.groupBy("store_region", "year", "week_num").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("basket_num").alias("baskets"),
+        F.count_distinct("hshd_num").alias("households"),
+        F.sum("spend").cast("decimal(25,4)").alias("total_spend"))
+
+
+def basket_size_profile(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Basket sizes per stored (year, week): count, mean lines and commodities, median and p90 lines.
+
+    Lines are first reduced to one row per (year, week, basket) with its line
+    count and distinct commodities, so the percentiles run over baskets, not lines.
+    """
+    per_line = lines.where(F.col("year").isNotNull() & F.col("week_num").isNotNull()) \
+        .select("year", "week_num", "basket_num", "product_num")
+    prod = product_commodity(products)
+    per_basket = per_line.join(F.broadcast(prod), "product_num", "left").groupBy("year", "week_num", "basket_num") \
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("commodity").alias("n_commodities"))
+    return per_basket.groupBy("year", "week_num").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.avg("n_lines").alias("avg_lines"),
+        F.avg("n_commodities").alias("avg_commodities"),
+        F.percentile("n_lines", 0.5).alias("median_lines"),
+        F.percentile("n_lines", 0.9).alias("p90_lines"))

@@ -214,3 +214,33 @@ WEEKLY_ACTIVE_HOUSEHOLDS_SQL = """
 SELECT year, week_num, COUNT(DISTINCT hshd_num) AS households, COUNT(DISTINCT basket_num) AS baskets,
        COUNT(*) AS lines, CAST(SUM(spend) AS DECIMAL(25,4)) AS total_spend
 FROM purchase_lines WHERE year IS NOT NULL AND week_num IS NOT NULL GROUP BY year, week_num"""
+
+
+def store_region_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, baskets, households and spend per store region and stored week."""
+    (lines,) = tables(spark, root, "purchase_lines")
+    return R.store_region_spend(lines)
+
+
+STORE_REGION_SPEND_SQL = f"""
+SELECT upper({clean('store_r')}) AS store_region, year, week_num, COUNT(*) AS lines,
+       COUNT(DISTINCT basket_num) AS baskets, COUNT(DISTINCT hshd_num) AS households,
+       CAST(SUM(spend) AS DECIMAL(25,4)) AS total_spend
+FROM purchase_lines WHERE year IS NOT NULL AND week_num IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def basket_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Basket counts and sizes (lines, commodities, median and p90 lines) per stored week."""
+    lines, prod = tables(spark, root, "purchase_lines", "products")
+    return R.basket_size_profile(lines, prod)
+
+
+BASKET_SIZE_PROFILE_SQL = f"""
+WITH c AS (SELECT product_num, MAX(commodity) AS commodity FROM ({PRODUCTS_CLEAN}) p
+           WHERE product_num IS NOT NULL GROUP BY product_num),
+b AS (SELECT t.year, t.week_num, t.basket_num, COUNT(*) AS n_lines, COUNT(DISTINCT c.commodity) AS n_commodities
+      FROM purchase_lines t LEFT JOIN c ON t.product_num = c.product_num
+      WHERE t.year IS NOT NULL AND t.week_num IS NOT NULL GROUP BY 1, 2, 3)
+SELECT year, week_num, COUNT(*) AS baskets, AVG(n_lines) AS avg_lines, AVG(n_commodities) AS avg_commodities,
+       quantile_cont(n_lines, 0.5) AS median_lines, quantile_cont(n_lines, 0.9) AS p90_lines
+FROM b GROUP BY year, week_num"""

@@ -20,6 +20,8 @@ CASES = [
     ("category_preferences", P.CATEGORY_PREFERENCES_SQL),
     ("top_categories_by_spend", P.TOP_CATEGORIES_BY_SPEND_SQL),
     ("weekly_active_households", P.WEEKLY_ACTIVE_HOUSEHOLDS_SQL),
+    ("store_region_spend", P.STORE_REGION_SPEND_SQL),
+    ("basket_size_profile", P.BASKET_SIZE_PROFILE_SQL),
 ]
 
 
