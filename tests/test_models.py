@@ -78,3 +78,27 @@ def test_planted_feature_is_explained(spark):
     expl = local_explanations(clf, df, df.limit(2), "hshd_num", ["z_a", "z_b"], 2, 500).collect()
     firsts = [r.feature for r in expl if r.rank == 1]
     assert firsts and all(f == "z_a" for f in firsts)
+
+
+def test_explain_request_parsing(spark):
+    from cartwise.plans.explain import parse_explain_requests
+    # Made-up request log rows for the test.
+    reqs = spark.createDataFrame([
+        (1, "lime", "2", "5"), (2, " PDP ", "12", None), (3, "shap", "1", "1"), (4, None, "1", "1"),
+        (5, "lime", "x", "1"), (6, "pdp", "-1", "0"), (7, "lime", "0", "-3"), (8, "pdp", "", "")],
+        "request_id bigint, explanation_type string, feature_idx string, instance_idx string")
+    out = {r.request_id: r for r in parse_explain_requests(reqs).collect()}
+    assert out[1].reason is None and (out[1].feature_idx, out[1].instance_idx) == (2, 5)
+    assert out[2].reason is None and out[2].explanation_type == "pdp" and out[2].feature_idx == 8
+    assert out[3].reason and out[4].reason and out[5].reason and out[6].reason and out[7].reason
+    assert out[8].reason is None and (out[8].feature_idx, out[8].instance_idx) == (0, 0)
+
+
+def test_pick_instance_clamps_and_rejects(spark):
+    from cartwise.operators.explain import pick_instance
+    rows = spark.createDataFrame([(i, i % 2, float(i)) for i in (5, 3, 9)], "hshd_num bigint, churn int, f double")
+    assert pick_instance(rows, "hshd_num", ["f"], 1).first().hshd_num == 5
+    last = pick_instance(rows, "hshd_num", ["f"], 99).first()
+    assert (last.position, last.hshd_num) == (2, 9)
+    with pytest.raises(ValueError):
+        pick_instance(rows, "hshd_num", ["f"], -1)
