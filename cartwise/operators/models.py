@@ -174,3 +174,11 @@ def churn_scores(model: PipelineModel, rows: DataFrame, keep: list[str]) -> Data
     p = vector_to_array("probability")[1]
     return scored.select(*keep, p.alias("churn_probability")).withColumn(
         "churn_prediction", (F.col("churn_probability") > 0.5).cast("int"))
+
+
+def score_whatif(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+    """Scores and messages for the valid rows of a what-if feature table."""
+    scored = churn_scores(model, inputs.where(F.col("valid")), ["request_id"])
+    return scored.select("request_id", "churn_prediction", "churn_probability",
+                         F.when(F.col("churn_prediction") == 1, "Churn predicted")
+                         .otherwise("No churn predicted").alias("message"))

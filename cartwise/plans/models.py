@@ -169,15 +169,7 @@ def score_churn_requests(spark: SparkSession, root: str, quarantine_path: str |
         requests.join(inputs.where(~F.col("valid")).select("request_id"), "request_id", "left_semi") \
             .write.mode("overwrite").parquet(path)
     model, _ = load_or_train(spark, root)
-    return score_requests(model, inputs)
-
-
-def score_requests(model: PipelineModel, inputs: DataFrame) -> DataFrame:
-    """Scores and messages for the valid rows of a what-if feature table."""
-    scored = MO.churn_scores(model, inputs.where(F.col("valid")), ["request_id"])
-    return scored.select("request_id", "churn_prediction", "churn_probability",
-                         F.when(F.col("churn_prediction") == 1, "Churn predicted")
-                         .otherwise("No churn predicted").alias("message"))
+    return MO.score_whatif(model, inputs)
 
 
 def score_all_households(spark: SparkSession, root: str, output_path: str | None = "default") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwise.operators import features as FE
+from cartwise.operators.models import score_whatif
 from cartwise.sources import uploads as U
 from cartwise.streaming import sinks
 
@@ -33,11 +34,9 @@ def score_requests_stream(spark: SparkSession, landing: str, schema, model: Pipe
     Valid requests go to ``<out>/scores``, invalid payloads to ``<out>/quarantine``;
     both are written per micro-batch, so each request is scored exactly once.
     """
-    from cartwise.plans.models import score_requests
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         inputs = FE.whatif_features(batch).cache()
-        sinks.write_batch(score_requests(model, inputs), f"{out_dir}/scores", batch_id)
+        sinks.write_batch(score_whatif(model, inputs), f"{out_dir}/scores", batch_id)
         sinks.write_batch(batch.join(inputs.where(~F.col("valid")).select("request_id"), "request_id", "left_semi"),
                           f"{out_dir}/quarantine", batch_id)
         inputs.unpersist()
@@ -53,17 +52,15 @@ def upload_batches_stream(spark: SparkSession, landing: str, schema, out_dir: st
     batches a micro-batch touches, and the newest accepted batch replaces the
     stored tables when it is newer than the one loaded (never twice).
     """
-    from cartwise.plans.uploads import load_batch, newest_accepted
-
     files_table, outcomes_store = f"{out_dir}/files", f"{out_dir}/outcomes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, files_table, batch_id)
         files = sinks.read_batches(spark, files_table)
         outcomes = U.batch_outcomes(files).cache()
-        best = newest_accepted(outcomes)
+        best = U.newest_accepted(outcomes)
         if best is not None:
-            load_batch(spark, files, best["batch_id"], store_path)
+            U.load_batch(spark, files, best["batch_id"], store_path)
         sinks.replace_keyed(spark, outcomes_store, {"outcomes": outcomes}, batch_id)
         outcomes.unpersist()
 

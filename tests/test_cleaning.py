@@ -99,7 +99,6 @@ def test_approx_top_products_bound(spark, small_root):
 
 def test_shape_dispatch_equals_trying_every_layout(spark):
     import os
-    from pyspark.sql import functions as F
     from cartwise.functions.dates import parse_purchase_date, parse_purchase_date_any
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "purchase_lines.parquet")
     extra = spark.createDataFrame([(s,) for s in ["2019-02-30", "31-FEB-20", "5-AUG-20", "12/31/2019", "2020-8-5",

@@ -106,8 +106,8 @@ def test_batches_and_atomic_load(spark, scratch_dir):
     rejects = {(r.file_id, r.line_no): r.problem for r in U.upload_line_rejects(files).collect()}
     assert rejects == {(6, 2): "field_count", (6, 3): "bad_number"}
     path = scratch_dir + "/store"
-    assert P.load_batch(spark, files, 1, path) is not None
-    assert P.load_batch(spark, files, 1, path) is None
+    assert U.load_batch(spark, files, 1, path) is not None
+    assert U.load_batch(spark, files, 1, path) is None
     assert store.read_current(spark, path, "households").first().hshd_composition == "2 Adults, Kids"
     assert store.read_current(spark, path, "products").count() == 2
 
