@@ -12,9 +12,16 @@ from cartwise.sources import dataset_store as store
 PART = "micro_batch"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append-by-batch: the rows of one micro-batch under ``<table>/micro_batch=<id>`` (replay-safe)."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{PART}={int(batch_id)}")
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Append-by-batch: the rows of one micro-batch under ``<table>/micro_batch=<id>`` (replay-safe).
+
+    ``partition_by`` adds folder levels below the batch folder, so readers can
+    prune to the keys a later batch touches.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table.rstrip('/')}/{PART}={int(batch_id)}")
 
 
 def read_others(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
