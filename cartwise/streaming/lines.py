@@ -11,12 +11,12 @@ from cartwise.operators.features import dated_lines
 from cartwise.sources import dataset_store as store
 from cartwise.streaming import sinks
 
-# Household key folders of the activity stream; a batch reads only the folders of its households.
-HOUSEHOLD_BUCKETS = 256
+# Key folders of the running-total streams; a batch reads only the folders of the keys it touches.
+KEY_BUCKETS = 32
 
 
-def household_bucket(col: str):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(HOUSEHOLD_BUCKETS)).cast("int")
+def key_bucket(*cols: str):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)).cast("int")
 
 
 QUARANTINE_SCHEMA = ("basket_num bigint, hshd_num bigint, product_num bigint, purchase_raw string, "
@@ -73,19 +73,17 @@ def weekly_spend_stream(spark: SparkSession, landing: str, schema, out_dir: str,
         if sinks.applied_batch(spark, totals_store) >= batch_id:
             return
         rows = batch.where(F.col("year").isNotNull() & F.col("week_num").isNotNull())
-        keys = rows.select("year", "week_num", "basket_num").distinct()
+        keys = rows.select("year", "week_num", "basket_num").distinct() \
+            .withColumn("bucket", key_bucket("year", "week_num"))
         if store.path_exists(spark, keys_table):
-            # Only the stored keys of the weeks this batch touches are read (folder pruning).
-            weeks = [(r.year, r.week_num) for r in keys.select("year", "week_num").distinct().collect()]
-            touched = F.lit(False)
-            for y, w in weeks:
-                touched = touched | ((F.col("year") == y) & (F.col("week_num") == w))
-            seen = sinks.read_others(spark, keys_table, batch_id).where(touched)
-            new_keys = keys.join(seen, ["year", "week_num", "basket_num"], "left_anti")
+            # Only the stored key buckets of the weeks this batch touches are read (folder pruning).
+            buckets = [r.bucket for r in keys.select("bucket").distinct().collect()]
+            seen = sinks.read_others(spark, keys_table, batch_id).where(F.col("bucket").isin(buckets))
+            new_keys = sinks.first_seen(keys, seen, ["bucket", "year", "week_num", "basket_num"])
         else:
             new_keys = keys
         new_keys = new_keys.cache()
-        sinks.write_batch(new_keys, keys_table, batch_id, partition_by=("year", "week_num"))
+        sinks.write_batch(new_keys, keys_table, batch_id, partition_by=("bucket",))
         part = rows.groupBy("year", "week_num").agg(
             F.sum("spend").alias("total_spend"), F.sum(F.col("units").cast("bigint")).alias("total_units"),
             F.count(F.lit(1)).alias("lines")).join(
@@ -117,12 +115,12 @@ def household_activity_stream(spark: SparkSession, landing: str, schema, out_dir
         if sinks.applied_batch(spark, totals_store) >= batch_id:
             return
         rows = dated_lines(batch).where(F.col("hshd_num").isNotNull())
-        keys = rows.select("hshd_num", "basket_num").distinct().withColumn("bucket", household_bucket("hshd_num"))
+        keys = rows.select("hshd_num", "basket_num").distinct().withColumn("bucket", key_bucket("hshd_num"))
         if store.path_exists(spark, keys_table):
             # Only the stored key buckets this batch touches are read (folder pruning).
             buckets = [r.bucket for r in keys.select("bucket").distinct().collect()]
             seen = sinks.read_others(spark, keys_table, batch_id).where(F.col("bucket").isin(buckets))
-            new_keys = keys.join(seen, ["bucket", "hshd_num", "basket_num"], "left_anti")
+            new_keys = sinks.first_seen(keys, seen, ["bucket", "hshd_num", "basket_num"])
         else:
             new_keys = keys
         new_keys = new_keys.cache()

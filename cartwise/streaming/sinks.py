@@ -18,6 +18,8 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[st
     ``partition_by`` adds folder levels below the batch folder, so readers can
     prune to the keys a later batch touches.
     """
+    if partition_by:
+        df = df.repartition(*partition_by)  # one file per folder and batch
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -50,3 +52,21 @@ def replace_keyed(spark: SparkSession, table_store: str, tables: dict[str, DataF
         return False
     store.write_version(spark, table_store, tables, meta=str(int(batch_id)))
     return True
+
+
+# Largest micro-batch key set that is broadcast against the stored history.
+BROADCAST_KEYS = 2_000_000
+
+
+def first_seen(keys: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
+    """The keys of a micro-batch that the stored history does not hold yet.
+
+    The batch's key set is small (bounded by the trigger size) and checked by
+    count, so it is broadcast and the history is only scanned, never shuffled;
+    an unusually large batch falls back to a shuffled join.
+    """
+    keys = keys.persist()
+    small = keys.count() <= BROADCAST_KEYS
+    probe = F.broadcast(keys.select(*columns)) if small else keys.select(*columns)
+    known = seen.select(*columns).join(probe, columns, "left_semi")
+    return keys.join(known, columns, "left_anti")
