@@ -174,3 +174,56 @@ def churn_rate_by_demographic(features: DataFrame, current_households: DataFrame
     agg = joined.groupBy("income_range", "loyalty").agg(
         F.count(F.lit(1)).alias("households"), F.sum("churn").cast("bigint").alias("churned"))
     return agg.withColumn("churn_rate", F.col("churned") / F.col("households"))
+
+
+# RFM segmentation ---------------------------------------------------------------
+
+RFM_SEGMENTS = (
+    ("champions", "r_score >= 3 AND f_score >= 3"),
+    ("at_risk", "r_score <= 2 AND f_score >= 3"),
+    ("promising", "r_score >= 3 AND f_score <= 2"),
+    ("lapsed", "r_score <= 2 AND f_score <= 2"),
+)
+
+
+def _quartile_score(value: Column, cuts: list[float], higher_is_better: bool) -> Column:
+    """1-4 by the three quartile cut points; 4 is the best quarter.  NULL scores 1."""
+    q1, q2, q3 = cuts
+    if higher_is_better:
+        score = F.when(value > q3, 4).when(value > q2, 3).when(value > q1, 2).otherwise(1)
+    else:
+        score = F.when(value <= q1, 4).when(value <= q2, 3).when(value <= q3, 2).otherwise(1)
+    return F.when(value.isNull(), 1).otherwise(score).cast("int")
+
+
+def rfm_segments(lines: DataFrame, windows: ActivityWindows, accuracy: int = 10000) -> DataFrame:
+    """Recency, frequency and monetary quartile scores and a segment per household.
+
+    Recency is days from the anchor to the household's last dated purchase,
+    frequency its distinct baskets and monetary its lifetime spend.  Quartile
+    cut points come from mergeable quantile sketches over the household table
+    (three numbers per measure), so scoring is a plain projection with no
+    global sort or window.
+    """
+    life = lifetime_activity(lines)
+    end = F.lit(windows.end_date) if windows.end_date is not None else F.lit(None).cast("date")
+    base = life.select("hshd_num", F.datediff(end, "last_purchase").alias("recency_days"),
+                       F.col("transactions_lifetime").alias("frequency"),
+                       F.col("spend_lifetime").alias("monetary"))
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    row = base.agg(F.percentile_approx("recency_days", probs, accuracy).alias("r"),
+                   F.percentile_approx("frequency", probs, accuracy).alias("f"),
+                   F.percentile_approx(F.col("monetary").cast("double"), probs, accuracy).alias("m")).first()
+
+    def cuts(values):
+        return [float(v) for v in values] if values and None not in values else [0.0, 0.0, 0.0]
+
+    scored = base.select(
+        "*", _quartile_score(F.col("recency_days"), cuts(row["r"]), False).alias("r_score"),
+        _quartile_score(F.col("frequency"), cuts(row["f"]), True).alias("f_score"),
+        _quartile_score(F.col("monetary").cast("double"), cuts(row["m"]), True).alias("m_score"))
+    segment = F.lit(None).cast("string")
+    for name, rule in reversed(RFM_SEGMENTS):
+        segment = F.when(F.expr(rule), name).otherwise(segment)
+    return scored.withColumn("rfm_code", F.concat_ws("", "r_score", "f_score", "m_score")) \
+        .withColumn("segment", segment)

@@ -191,3 +191,9 @@ PICK_EXPLAINED_INSTANCE_SQL = f"""
 WITH f AS ({CHURN_FEATURES_SQL}), s AS ({STRATIFIED_SPLIT_SQL})
 SELECT 0 AS position, f.hshd_num, f.churn, """ + ", ".join(f"COALESCE(f.{x}, 0) AS {x}" for x in FE.FEATURES) + """
 FROM f JOIN s ON f.hshd_num = s.hshd_num WHERE s.split = 'test' ORDER BY f.hshd_num LIMIT 1"""
+
+
+def household_rfm_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Recency, frequency and spend quartile scores and a retention segment per household."""
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
+    return FE.rfm_segments(lines, FE.activity_windows(lines, as_of))

@@ -115,3 +115,16 @@ def test_sample_cutoff_path_is_exact(spark):
     got = [r.k for r in SA.sample_keys(df, "k", 500, 42).orderBy("sample_rank").collect()]
     full = SA.hash_rank(df.select("k").distinct(), "k", 42).where("_rank <= 500").orderBy("_rank")
     assert got == [r.k for r in full.collect()]
+
+
+def test_rfm_scores_are_monotone_and_balanced(spark, small_root):
+    rows = P.household_rfm_segments(spark, small_root).collect()
+    assert rows and all(r.segment in {"champions", "at_risk", "promising", "lapsed"} for r in rows)
+    by_m = sorted(rows, key=lambda r: float(r.monetary))
+    assert all(a.m_score <= b.m_score for a, b in zip(by_m, by_m[1:]))
+    dated = sorted((r for r in rows if r.recency_days is not None), key=lambda r: r.recency_days)
+    assert all(a.r_score >= b.r_score for a, b in zip(dated, dated[1:]))
+    for score in ("f_score", "m_score"):
+        top = sum(1 for r in rows if r[score] == 4) / len(rows)
+        assert 0.1 <= top <= 0.4
+    assert all(r.rfm_code == f"{r.r_score}{r.f_score}{r.m_score}" for r in rows)
