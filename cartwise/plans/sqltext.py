@@ -1,4 +1,4 @@
-"""SQL text fragments shared by the reference SQL of the jobs (DuckDB dialect)."""
+"""SQL text fragments shared by the SQL statements that state each job's result (DuckDB dialect)."""
 
 from __future__ import annotations
 

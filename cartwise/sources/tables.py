@@ -1,7 +1,7 @@
 """Stored tables.
 
 A data set is a folder holding one Parquet table per name (``<root>/<name>.parquet``).
-Readers never infer or cast: the stored schema is the contract, and cleaning
+Readers never infer or cast: the stored schema is authoritative, and cleaning
 happens in :mod:`cartwise.operators.cleaning`.
 """
 
