@@ -9,6 +9,8 @@ load it, or train and store it first when none is stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,13 +135,19 @@ def compare_churn_models(spark: SparkSession, root: str) -> DataFrame:
     distributed job; the accuracies are a handful of numbers.
     """
     rows, stats = training_frame(spark, root)
-    train = rows.where(F.col("split") == "train")
-    results, models = [], {}
-    for position, (name, fit) in enumerate(CANDIDATES, start=1):
+    train = rows.where(F.col("split") == "train").cache()
+
+    def evaluate(item):
+        position, (name, fit) = item
         model = fit(train, stats)
         acc = ME.accuracy(_test_predictions(model, rows)).first()["accuracy"]
-        results.append((name, position, float(acc) if acc is not None else 0.0))
-        models[name] = model
+        return (name, position, float(acc) if acc is not None else 0.0), model
+
+    # The five fits are independent Spark jobs; they are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=len(CANDIDATES)) as pool:
+        fitted = list(pool.map(evaluate, enumerate(CANDIDATES, start=1)))
+    results = [r for r, _ in fitted]
+    models = {r[0]: m for r, m in fitted}
     best = max(results, key=lambda r: (r[2], -r[1]))
     save_model(spark, models[best[0]], model_folder(spark, root, "churn_best"), stats)
     out = [(n, p, a, n == best[0]) for n, p, a in results]
