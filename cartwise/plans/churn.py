@@ -197,3 +197,15 @@ def household_rfm_segments(spark: SparkSession, root: str, as_of=None) -> DataFr
     """Recency, frequency and spend quartile scores and a retention segment per household."""
     (lines,) = tables(spark, root, "purchase_lines", spread=True)
     return FE.rfm_segments(lines, FE.activity_windows(lines, as_of))
+
+
+def segment_churn_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Households, churned households and churn rate per RFM segment (default windows)."""
+    (lines,) = tables(spark, root, "purchase_lines", spread=True)
+    windows = FE.activity_windows(lines)
+    segments = FE.rfm_segments(lines, windows).select("hshd_num", "segment")
+    labels = FE.churn_features(lines, windows).select("hshd_num", "churn")
+    joined = segments.join(labels, "hshd_num", "inner")
+    agg = joined.groupBy("segment").agg(F.count(F.lit(1)).alias("households"),
+                                        F.sum("churn").cast("bigint").alias("churned"))
+    return agg.withColumn("churn_rate", F.col("churned") / F.col("households"))

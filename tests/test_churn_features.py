@@ -128,3 +128,11 @@ def test_rfm_scores_are_monotone_and_balanced(spark, small_root):
         top = sum(1 for r in rows if r[score] == 4) / len(rows)
         assert 0.1 <= top <= 0.4
     assert all(r.rfm_code == f"{r.r_score}{r.f_score}{r.m_score}" for r in rows)
+
+
+def test_segment_churn_rates_add_up(spark, small_root):
+    seg = {r.segment: r for r in P.segment_churn_rates(spark, small_root).collect()}
+    feats = P.churn_features(spark, small_root).collect()
+    assert sum(r.households for r in seg.values()) == len(feats)
+    assert sum(r.churned for r in seg.values()) == sum(r.churn for r in feats)
+    assert all(0.0 <= r.churn_rate <= 1.0 for r in seg.values())
