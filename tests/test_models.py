@@ -102,3 +102,31 @@ def test_pick_instance_clamps_and_rejects(spark):
     assert (last.position, last.hshd_num) == (2, 9)
     with pytest.raises(ValueError):
         pick_instance(rows, "hshd_num", ["f"], -1)
+
+
+def test_partial_dependence_job(spark, small_root):
+    from cartwise.plans.explain import churn_partial_dependence
+    rows = churn_partial_dependence(spark, small_root, features=(0, 3, 42)).collect()
+    feats = {r.feature for r in rows}
+    assert feats == {"spend_recent_30", "spend_drop_pct", "avg_spend_per_transaction_recent"}
+    for f in feats:
+        grid = sorted((r.grid_index, r.z_value) for r in rows if r.feature == f)
+        assert len(grid) <= 100 and [g for g, _ in grid] == list(range(len(grid)))
+        assert all(a[1] <= b[1] for a, b in zip(grid, grid[1:]))
+    assert all(0.0 <= r.mean_probability <= 1.0 for r in rows)
+    with pytest.raises(ValueError):
+        churn_partial_dependence(spark, small_root, features=(-1,))
+
+
+def test_answer_explain_requests_job(spark, small_root):
+    from cartwise.plans.explain import answer_explain_requests
+    rows = answer_explain_requests(spark, small_root, num_samples=500).collect()
+    requests = spark.read.parquet(small_root + "/explain_requests.parquet").count()
+    assert len({r.request_id for r in rows}) == requests
+    for r in rows:
+        if r.status == "rejected":
+            assert r.reason
+        elif r.explanation_type == "lime":
+            assert 1 <= r.item <= 5 and r.condition and r.hshd_num is not None
+        else:
+            assert 0.0 <= r.value <= 1.0 and r.z_value is not None
