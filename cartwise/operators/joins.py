@@ -61,3 +61,17 @@ def attach_commodity(lines: DataFrame, products: DataFrame) -> DataFrame:
 def keep_baskets(lines: DataFrame, baskets: DataFrame) -> DataFrame:
     """Every line of the chosen baskets (a semi-join on ``basket_num``)."""
     return lines.join(baskets.select("basket_num"), "basket_num", "left_semi")
+
+
+def basket_line_pairs(lines: DataFrame) -> DataFrame:
+    """Every pair of lines of the same basket and household with product1 < product2.
+
+    A self-join with a residual inequality: m lines of one product and n of the
+    other give m*n pairs.  Reports that only need pair counts should use
+    :func:`cartwise.operators.reports.top_product_pairs`, which counts from
+    (basket, product, lines) and never materialises repeated pairs.
+    """
+    keys = F.col("basket_num").isNotNull() & F.col("hshd_num").isNotNull() & F.col("product_num").isNotNull()
+    a = lines.where(keys).select("basket_num", "hshd_num", F.col("product_num").alias("product1"))
+    b = lines.where(keys).select("basket_num", "hshd_num", F.col("product_num").alias("product2"))
+    return a.join(b, ["basket_num", "hshd_num"], "inner").where(F.col("product1") < F.col("product2"))

@@ -97,3 +97,10 @@ def test_commodity_pairs_and_counts(data):
     top = {r.commodity: r.lines for r in B.top_commodities(items).collect()}
     assert top == {"DAIRY": 5, "BAKERY": 4, "PET": 3}
     assert items.where(F.col("basket_num") == 502).first()["items"] == []
+
+
+def test_line_pairs_multiply_repeated_lines(data):
+    lines, _, _ = data
+    pairs = [(r.basket_num, r.hshd_num, r.product1, r.product2) for r in J.basket_line_pairs(lines).collect()]
+    # Household 1's basket 101 holds product 10 twice and product 20 once: two pairs.
+    assert sorted(pairs) == [(101, 1, 10, 20), (101, 1, 10, 20)]
