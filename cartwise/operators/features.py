@@ -67,6 +67,27 @@ def _in(d: Column, lo, hi, hi_inclusive: bool) -> Column:
     return (d >= F.lit(lo)) & upper
 
 
+def _window_activity(lines: DataFrame, in_window: Column, spend_name: str, count_name: str) -> DataFrame:
+    spend = F.coalesce(F.col("spend"), F.lit(0).cast("decimal(15,4)"))
+    kept = dated_lines(lines).where(F.col("hshd_num").isNotNull() & in_window)
+    return kept.groupBy("hshd_num").agg(F.sum(spend).cast(MONEY).alias(spend_name),
+                                        F.count_distinct("basket_num").alias(count_name))
+
+
+def recent_activity(lines: DataFrame, windows: ActivityWindows) -> DataFrame:
+    """Spend and distinct baskets per household over the recent window (households with activity only)."""
+    d = F.col("purchase_date")
+    return _window_activity(lines, _in(d, windows.recent_start, windows.end_date, True),
+                            "spend_recent_30", "transactions_recent_30")
+
+
+def mid_activity(lines: DataFrame, windows: ActivityWindows) -> DataFrame:
+    """Spend and distinct baskets per household over the mid window (households with activity only)."""
+    d = F.col("purchase_date")
+    return _window_activity(lines, _in(d, windows.mid_start, windows.recent_start, False),
+                            "spend_mid_90", "transactions_mid_90")
+
+
 def household_behavior(lines: DataFrame, windows: ActivityWindows) -> DataFrame:
     """Recent, mid and lifetime spend and baskets per household, with active days."""
     d = F.col("purchase_date")

@@ -136,3 +136,15 @@ def test_segment_churn_rates_add_up(spark, small_root):
     assert sum(r.households for r in seg.values()) == len(feats)
     assert sum(r.churned for r in seg.values()) == sum(r.churn for r in feats)
     assert all(0.0 <= r.churn_rate <= 1.0 for r in seg.values())
+
+
+def test_window_activity_agrees_with_behavior(edge_lines):
+    w = FE.activity_windows(edge_lines, as_of="2020-08-15")
+    beh = {r.hshd_num: r for r in FE.household_behavior(edge_lines, w).collect()}
+    recent = {r.hshd_num: (float(r.spend_recent_30), r.transactions_recent_30)
+              for r in FE.recent_activity(edge_lines, w).collect()}
+    mid = {r.hshd_num: (float(r.spend_mid_90), r.transactions_mid_90) for r in FE.mid_activity(edge_lines, w).collect()}
+    assert recent == {h: (float(b.spend_recent_30), b.transactions_recent_30) for h, b in beh.items()
+                      if b.transactions_recent_30 > 0}
+    assert mid == {h: (float(b.spend_mid_90), b.transactions_mid_90) for h, b in beh.items()
+                   if b.transactions_mid_90 > 0}
