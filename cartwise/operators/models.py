@@ -182,3 +182,10 @@ def score_whatif(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     return scored.select("request_id", "churn_prediction", "churn_probability",
                          F.when(F.col("churn_prediction") == 1, "Churn predicted")
                          .otherwise("No churn predicted").alias("message"))
+
+
+def assemble_features(df: DataFrame, features: tuple[str, ...] = FEATURES, output: str = "features") -> DataFrame:
+    """Pack the features, in order, into one vector column; absent or NULL features are 0."""
+    filled = df.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) if f in df.columns
+                             else F.lit(0.0) for f in features})
+    return VectorAssembler(inputCols=list(features), outputCol=output).transform(filled)

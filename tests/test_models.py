@@ -130,3 +130,9 @@ def test_answer_explain_requests_job(spark, small_root):
             assert 1 <= r.item <= 5 and r.condition and r.hshd_num is not None
         else:
             assert 0.0 <= r.value <= 1.0 and r.z_value is not None
+
+
+def test_assemble_features_fills_absent_with_zero(spark):
+    df = spark.createDataFrame([(1, 250.0, None)], "request_id bigint, spend_recent_30 double, spend_mid_90 double")
+    vec = MO.assemble_features(df).first()["features"].toArray().tolist()
+    assert vec == [250.0] + [0.0] * 8
