@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import bpe, decontamination, html_text, line_dedup, neighbours, quality, simhash, toxicity, warc
+from cartwise.llm.labels import with_labels
 from cartwise.llm.page_layouts import labelled_pages
 from cartwise.llm.storage import new_folder
 
@@ -57,7 +58,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     labels = _table(spark, root, "labels").where(fold != 0).select("doc_id", "toxic", (fold == 4).alias("held_back"))
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(with_labels(docs, labels))
     return model.score(docs, name="score").select(
         "doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
