@@ -26,6 +26,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.llm.storage import stored
+
 MIN_CHARS = 12
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z+/_\-]*+\d[A-Za-z0-9+/_\-]*+={0,2}")
 WORD = re.compile(r"[^\W\d_]+")
@@ -113,8 +115,9 @@ class SecretScanner:
     def train(self, labelled: DataFrame, text: str = "text", label: str = "is_secret", max_findings: int = 50_000,
               trees: int = 60, seed: int = 17) -> SecretScanner:
         """Fit on the candidates in texts whose findings are labelled, ``max_findings`` of them at most."""
-        rows = self.candidates(labelled.withColumn("_label", F.col(label).cast("double")), text, "_label") \
-            .where("_label is not null").limit(max_findings)
+        found = labelled.select(F.col(label).cast("double").alias("_label"), F.explode(self._search(F.col(text))).alias("_found"))
+        few = stored(found.where("_label is not null").select("_label", "_found.features").limit(max_findings), "findings")
+        rows = few.select("_label", array_to_vector("features").alias("features"))
         forest = RandomForestClassifier(labelCol="_label", numTrees=trees, maxDepth=10, featureSubsetStrategy="0.3", seed=seed)
         self.forest = forest.fit(rows)
         return self
