@@ -202,5 +202,7 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                              int(numbers[1]) if numbers[1] else None, int(found["http"]["content-length"]), digest, payload))
             yield _batch(rows, RECORD)
 
-    return index.select(*INDEX.names).repartition("bundle", F.floor(F.col("frame") / 16)).sortWithinPartitions("bundle", "frame", "offset") \
-        .mapInArrow(read, from_arrow_schema(RECORD))
+    # The index is small, but what its rows point at is not: do not let few rows mean few tasks.
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pointed = index.select(*INDEX.names).repartition(parts, "bundle", F.floor(F.col("frame") / 16))
+    return pointed.sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, from_arrow_schema(RECORD))
