@@ -49,13 +49,15 @@ def balanced_centroids(sample: np.ndarray, lists: int, rounds: int = 12, seed: i
     centres = sample[rng.choice(len(sample), lists, replace=False)]
     handicap = np.zeros(lists)
     for _ in range(rounds):
-        distance = _distances(sample, centres)
-        nearest = np.argmin(distance + handicap, axis=1)
+        nearest, least = np.empty(len(sample), int), np.empty(len(sample))
+        for k in range(0, len(sample), 1024):
+            distance = _distances(sample[k:k + 1024], centres)
+            nearest[k:k + 1024], least[k:k + 1024] = (distance + handicap).argmin(axis=1), distance.min(axis=1)
         size = np.bincount(nearest, minlength=lists)
         total = np.zeros_like(centres)
         np.add.at(total, nearest, sample)
         centres = np.where(size[:, None] > 0, total / np.maximum(size, 1)[:, None], centres)
-        handicap += 0.1 * distance.min(axis=1).mean() * (size * lists / len(sample) - 1).clip(-1, 1)
+        handicap += 0.1 * least.mean() * (size * lists / len(sample) - 1).clip(-1, 1)
     return centres
 
 
@@ -218,7 +220,9 @@ class Index:
                     yield pd.DataFrame({"list": near[row, nth], "block": block, "query": part["query"].to_numpy()[row],
                                         "vector": part["vector"].to_numpy()[row]})
 
-        wanted = asked.mapInPandas(choose, "list int, block int, query long, vector array<double>")
+        # Few queries need much work each, so they are dealt out however small their table is.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = asked.repartition(parts, "query").mapInPandas(choose, "list int, block int, query long, vector array<double>")
         entries = self.postings.join(F.broadcast(self.lengths), "list") \
             .select("list", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"), "key", "vector")
 
@@ -250,7 +254,7 @@ class Index:
 
 
 def nearest_neighbours(table: DataFrame, is_query, vec_id: str = "vec_id", embedding: str = "embedding", k: int = 20,
-                       recall: float = 0.97, sample_rows: int = 50_000, sample_queries: int = 200) -> DataFrame:
+                       recall: float = 0.97, sample_rows: int = 20_000, sample_queries: int = 200) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row where ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
