@@ -48,12 +48,13 @@ def drop_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     ``min_docs`` documents.  A line that a third of all documents hold is spread
     over many partitions, since ranges are cut by document too.
     """
-    occurrences = line_hashes(docs, doc_id, text, min_chars).repartitionByRange("h1", "h2", "doc", "body")
+    lines = line_hashes(docs, doc_id, text, min_chars)
+    occurrences = lines.repartitionByRange("h1", "h2", "doc", "body")
     in_document = Window.partitionBy("h1", "h2", "doc", "body").orderBy("pos")
     shared = (occurrences.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
               .groupBy("h1", "h2").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
               .select("h1", "h2"))
-    words = (occurrences.join(shared, ["h1", "h2"], "left_semi")
+    words = (lines.join(shared, ["h1", "h2"], "left_semi")
              .groupBy("doc", "body", F.shiftright("pos", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits")))
     sparse = words.groupBy("doc", "body").agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("set"))
