@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cartwise.llm.batches import text_chunks
 
 # Fragments remembered per Python worker; bounds memory only.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def _byte_of_character() -> dict[str, int]:
