@@ -173,4 +173,5 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     """``docs`` with only the smallest id of each near-duplicate group; rows without an id stay."""
     groups = near_duplicate_groups(docs, doc_id, text, words, max_bits)
     surplus = groups.where(F.col(doc_id) != F.col("component_id")).select(doc_id)
-    return docs.join(surplus, doc_id, "left_anti").select(*docs.columns)
+    # Surplus copies have no bound, so they are never broadcast.
+    return docs.join(surplus.hint("merge"), doc_id, "left_anti").select(*docs.columns)
