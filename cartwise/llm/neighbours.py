@@ -197,7 +197,8 @@ class Index:
         flat = np.column_stack([queries, np.zeros(len(queries))])
         distance = _distances(flat, self.graph.value.centres)
         needed = [distance[q, lists].min() / distance[q].min()
-                  for q, key, lists in zip(found["q"], found["key"], found["lists"]) if key != names[q]]
+                  for q, key, lists in zip(found["q"], found["key"], found["lists"])
+                  if key != names[q] and distance[q].min() > 0]
         return float(np.quantile(needed, recall)) if needed else 1.0
 
     def search(self, queries: DataFrame) -> DataFrame:
