@@ -181,9 +181,12 @@ def whatif_features(requests: DataFrame) -> DataFrame:
     fields are ignored and nothing is recomputed.
     """
     parsed = requests.withColumn(
-        "_j", F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
-    valid = F.col("payload").isNotNull() & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-    feats = {f: F.when(valid, F.coalesce(F.col(f"_j.{f}").try_cast("double"), F.lit(0.0)))
+        "_j", F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                                                "allowNonNumericNumbers": "false"}))
+    # The parser stops at the end of the object, so whatever follows it is checked here.
+    valid = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    number = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    feats = {f: F.when(valid, F.coalesce(F.when(F.col(f"_j.{f}").rlike(number), F.col(f"_j.{f}").try_cast("double")), F.lit(0.0)))
              for f in FEATURES}
     return parsed.select("request_id", valid.alias("valid"), *[c.alias(f) for f, c in feats.items()])
 

@@ -11,6 +11,7 @@ stratum, so it spreads evenly however large the input grows.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +44,11 @@ def largest_remainder_quotas(class_counts: dict, fraction: float) -> dict:
 
     The total is ceil(fraction * n); remainder ties go to the smaller label.
     """
-    n = sum(class_counts.values())
-    total = math.ceil(round(fraction * n, 9))
-    quotas = {c: math.floor(round(fraction * k, 9)) for c, k in class_counts.items()}
+    share = Fraction(str(fraction))  # floating-point remainders would break ties by rounding noise
+    total = math.ceil(share * sum(class_counts.values()))
+    quotas = {c: math.floor(share * k) for c, k in class_counts.items()}
     left = total - sum(quotas.values())
-    order = sorted(class_counts, key=lambda c: (-(fraction * class_counts[c] - quotas[c]), c))
+    order = sorted(class_counts, key=lambda c: (quotas[c] - share * class_counts[c], c))
     for c in order[:max(left, 0)]:
         quotas[c] += 1
     return quotas

@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.session import dataset_folder
 from cartwise.sources.export import export_json_records
-from cartwise.sources.tables import FEED_TABLES, read_table
+from cartwise.sources.tables import read_table
 
 DEFAULT = "default"
 
 
-def tables(spark: SparkSession, root: str, *names: str, spread: bool = False) -> list[DataFrame]:
-    """The named tables of a data set.
-
-    ``spread`` gives the line feed a scan-parallelism floor of one task per core,
-    for jobs with heavy per-row work (date parsing) ahead of their first shuffle.
-    """
-    floor = spark.sparkContext.defaultParallelism if spread else None
-    return [read_table(spark, root, n, floor if n in FEED_TABLES else None) for n in names]
+def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """The named tables of a data set."""
+    return [read_table(spark, root, n) for n in names]
 
 
 def with_export(spark: SparkSession, root: str, df: DataFrame, name: str,
