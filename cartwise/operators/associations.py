@@ -43,7 +43,7 @@ def train_associations(encoded_train: DataFrame, vocabulary: list[str], max_targ
         return spark.createDataFrame([], SCORE_SCHEMA)
     rows = encoded_train.select("membership")
     n_rows = rows.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n_rows // ROWS_PER_PARTITION)))
+    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
     data = rows.repartition(parts).cache()
     sums = data.agg(F.count(F.lit(1)).alias("n"),
                     *[F.sum(F.col("membership")[i]).alias(f"s{i}") for i in range(len(targets))]).first()
@@ -121,3 +121,18 @@ def recommend(items: DataFrame, ranked: DataFrame, id_col: str, per_item: int =
     ranked_out = first.withColumn("rank", F.row_number().over(
         Window.partitionBy(id_col).orderBy(F.col("score").desc(), *walk)).cast("int")).where(F.col("rank") <= k)
     return ranked_out.select(id_col, "rank", F.col("candidate").alias("item"), "score", "based_on")
+
+
+def recommend_for_sets(baskets: DataFrame, ranked: DataFrame, id_col: str, array_col: str = "items",
+                       per_item: int = 3, k: int = 5) -> DataFrame:
+    """:func:`recommend` for every row of ``baskets``, whose ``array_col`` holds each item once.
+
+    Only trained targets matter for the outcome, and many baskets hold the same ones, so
+    recommendations are worked out once per set of targets and then joined to the baskets.
+    """
+    targets = [r["target"] for r in ranked.select("target").distinct().collect()]
+    known = F.array(*[F.lit(t) for t in targets]).cast("array<string>")
+    matched = baskets.select(id_col, F.array_intersect(array_col, known).alias("matched"))
+    sets = matched.select("matched").distinct()
+    found = recommend(array_items(sets, "matched", "matched"), ranked, "matched", per_item, k)
+    return matched.join(found, "matched").select(id_col, "rank", "item", "score", "based_on")

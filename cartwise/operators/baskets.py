@@ -55,6 +55,27 @@ def top_commodities(items: DataFrame, k: int = 10) -> DataFrame:
     return rank_rows(counts.orderBy(*order).limit(int(k)), order).select("rank", "commodity", "lines")
 
 
+def basket_commodities(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every basket's commodities with their number of lines; NULL for lines without a commodity."""
+    return attach_commodity(lines, products).where(F.col("basket_num").isNotNull()) \
+        .groupBy("basket_num", "commodity").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def basket_contents(commodities: DataFrame) -> DataFrame:
+    """Each basket's distinct commodities as a sorted list, which the vocabulary bounds."""
+    return commodities.groupBy("basket_num").agg(F.array_sort(F.collect_list("commodity")).alias("items"))
+
+
+def commodity_cooccurrence(commodities: DataFrame, contents: DataFrame) -> DataFrame:
+    """Baskets holding each commodity (paired with itself) and each pair of commodities."""
+    single = commodities.where(F.col("commodity").isNotNull()).groupBy("commodity").agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum("lines").alias("lines"))
+    pairs = contents.select(F.explode(_pairs("items")).alias("p")).groupBy("p.commodity1", "p.commodity2").agg(
+        F.count(F.lit(1)).alias("baskets"), F.lit(None).cast("long").alias("lines"))
+    return single.select(F.col("commodity").alias("commodity1"), F.col("commodity").alias("commodity2"),
+                         "baskets", "lines").unionByName(pairs)
+
+
 def commodity_vocabulary(items: DataFrame) -> DataFrame:
     """Distinct commodities of the baskets with 0-based positions in code-point order."""
     distinct = items.select(F.explode("items").alias("commodity")).distinct()

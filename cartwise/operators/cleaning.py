@@ -115,16 +115,28 @@ def quarantine_purchase_lines(lines: DataFrame, households: DataFrame, products:
         "basket_num", "hshd_num", "product_num", "purchase_raw", "loaded_at", "reasons")
 
 
-def passing_purchase_lines(lines: DataFrame, households: DataFrame, products: DataFrame) -> DataFrame:
-    """Cleaned lines with no failure reason: the rows a load may accept."""
-    flagged = flag_line_problems(lines, households, products)
-    return clean_purchase_lines(flagged.where(F.size("reasons") == 0).drop("purchase_date", "reasons"))
+def purchase_history(valid: DataFrame, households: DataFrame, products: DataFrame) -> DataFrame:
+    """Valid lines without re-sent copies, with current household and product attributes.
+
+    ``valid`` holds cleaned lines that passed every check.  Lines that agree in everything but
+    the load time were sent again; those of the earliest load stay, each as often as it was
+    in that load.  Copies are counted before they are compared, so a line that was sent very
+    often does not gather in one task.
+    """
+    columns = [c for c in LINE_COLUMNS if c != "loaded_at"]
+    loads = valid.groupBy(*columns, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    first = loads.groupBy(*columns).agg(F.min(F.struct("loaded_at", "n")).alias("first"))
+    lines = first.select(*columns, "first.loaded_at", F.explode(F.sequence(F.lit(1), F.col("first.n")))).drop("col")
+    return (lines.join(current_households(households).drop("updated_at", "versions"), "hshd_num", "left")
+            .join(F.broadcast(current_products(products).drop("rows")), "product_num", "left")
+            .select(*LINE_COLUMNS, *HOUSEHOLD_ATTRS, "department", "commodity"))
 
 
 def merge_current_households(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert current household rows: per key the newer ``updated_at`` wins.
 
-    Both inputs have the shape of :func:`current_households`; ``versions`` adds up.
+    Both inputs have the shape of :func:`current_households`; ``versions`` is
+    the larger count, so merging the same rows again changes nothing.
     """
     both = existing.select(*incoming.columns).unionByName(incoming)
     order_fields = [(-F.unix_micros("updated_at")).alias("neg_updated")]
@@ -132,6 +144,6 @@ def merge_current_households(existing: DataFrame, incoming: DataFrame) -> DataFr
         order_fields += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
     best = both.groupBy("hshd_num").agg(
         F.min(F.struct(*order_fields, F.col("updated_at").alias("updated_at"))).alias("best"),
-        F.sum("versions").alias("versions"))
+        F.max("versions").alias("versions"))
     return best.select("hshd_num", *[F.col(f"best.{c}").alias(c) for c in HOUSEHOLD_ATTRS],
                        F.col("best.updated_at").alias("updated_at"), "versions")

@@ -6,33 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from cartwise.operators.positions import exact_percentiles, with_positions
 
-def pick_instance(rows: DataFrame, key: str, features: list[str], index: int = 0) -> DataFrame:
-    """The row at a 0-based position in key order; past the end means the last row.
 
-    A distributed top-(index+1) finds it; no global numbering of all rows.
+def rows_at(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with their ``position`` in key order, for the positions in ``wanted``.
+
+    ``wanted`` has one column ``index``, returned too; an index past the end means the last row.
     """
+    placed = with_positions(rows, key)
+    last = placed.count() - 1
+    if last < 0:
+        raise ValueError("no rows to pick from")
+    asked = wanted.select("index", F.least(F.col("index").cast("long"), F.lit(last)).alias("position")).distinct()
+    return placed.join(asked, "position").withColumn("position", F.col("position").cast("int"))
+
+
+def pick_instance(rows: DataFrame, key: str, features: list[str], index: int = 0) -> DataFrame:
+    """The row at a 0-based position in key order; past the end means the last row."""
     if index is None or int(index) < 0:
         raise ValueError("index must be a non-negative integer")
-    n = rows.count()
-    if n == 0:
-        raise ValueError("no rows to pick from")
-    pos = min(int(index), n - 1)
-    picked = rows.orderBy(key).offset(pos).limit(1)
-    return picked.select(F.lit(pos).cast("int").alias("position"), key, "churn",
-                         *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
+    asked = rows.sparkSession.range(1).select(F.lit(int(index)).alias("index"))
+    return rows_at(rows, key, asked).select(
+        "position", key, "churn", *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
 
 
 # Partial dependence -----------------------------------------------------------
 
-def pdp_grid(train: DataFrame, column: str, grid_size: int = 100,
+def pdp_grid(train: DataFrame, column: str, key: str, grid_size: int = 100,
              lower: float = 0.05, upper: float = 0.95) -> list[float]:
     """The grid of one feature: its sorted distinct values when fewer than ``grid_size``,
     otherwise ``grid_size`` even steps between two percentiles (linear interpolation)."""
     few = train.select(column).distinct().limit(grid_size).collect()
     if len(few) < grid_size:
         return sorted(float(r[0]) for r in few if r[0] is not None)
-    lo, hi = train.agg(F.percentile(F.col(column), F.array(F.lit(lower), F.lit(upper)))).first()[0]
+    lo, hi = exact_percentiles(train, column, key, (lower, upper))
     step = (hi - lo) / (grid_size - 1)
     return [lo + i * step for i in range(grid_size)]
 
@@ -70,11 +78,9 @@ def partial_dependence(classifier, train: DataFrame, columns: list[str], grids:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def quartile_bins(train: DataFrame, columns: list[str]) -> dict[str, list[float]]:
+def quartile_bins(train: DataFrame, columns: list[str], key: str) -> dict[str, list[float]]:
     """Training quartiles per feature (exact, linear interpolation)."""
-    row = train.agg(*[F.percentile(F.col(c), F.array(*[F.lit(q) for q in QUARTILES])).alias(c)
-                      for c in columns]).first()
-    return {c: [float(x) for x in row[c]] for c in columns}
+    return {c: exact_percentiles(train, c, key, QUARTILES) for c in columns}
 
 
 def _bin_of(col: F.Column, cuts: list[float]) -> F.Column:
@@ -194,11 +200,11 @@ def local_explanations(classifier, train: DataFrame, instances: DataFrame, key:
     (alpha 1) to the class-1 probability.  Generation and the small solve run per
     instance on executors; nothing but bounded quartile statistics reaches the driver.
     """
-    cuts = quartile_bins(train, columns)
+    cuts = quartile_bins(train, columns, key)
     stats = bin_statistics(train, columns, cuts)
     sample_schema = f"{key} bigint, sample_id int, " + ", ".join(
         f"{c} double, same_{c} int" for c in columns)
-    samples = instances.select(key, *columns).groupBy(key).applyInPandas(
+    samples = instances.select(key, *columns).distinct().groupBy(key).applyInPandas(
         _generator(key, columns, cuts, stats, num_samples, seed), sample_schema)
     scored = classifier.transform(samples).select(
         key, "sample_id", *columns, *[f"same_{c}" for c in columns],

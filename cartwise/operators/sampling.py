@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from cartwise.functions.keys import seeded_hash
 
 PREFIX_CHARS = 4
-# Above this many kept rows a top-n would hold too much per task; rank in place instead.
-TOP_N_LIMIT = 100_000
 
 
 def hash_rank(df: DataFrame, key: str, seed: int, strata: str | None = None) -> DataFrame:
@@ -77,31 +75,8 @@ def random_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
 
 
 def sample_keys(df: DataFrame, key: str, n: int | None = 2000, seed: int = 42) -> DataFrame:
-    """Distinct non-null keys ordered by seeded hash; the first n (all when None or fewer).
-
-    A small size is a distributed top-n.  When the keys far outnumber n, a
-    cheap distinct-count estimate first sets a hash cut-off that keeps about
-    eight times n keys, so only those few candidates are de-duplicated and
-    shuffled; the result is exact because every key below the cut-off is
-    kept, and the full path is used whenever fewer than n keys pass it.  A
-    large size or None ranks every key in place by hash prefix.
-    """
-    keys = df.select(key).where(F.col(key).isNotNull())
-    if n is None or n > TOP_N_LIMIT:
-        ranked = hash_rank(keys.distinct(), key, seed)
-        if n is not None:
-            ranked = ranked.where(F.col("_rank") <= int(n))
-        return ranked.select(key, F.col("_rank").cast("int").alias("sample_rank"))
-    hashed = keys.withColumn("_h", seeded_hash(key, seed))
-    estimate = keys.agg(F.approx_count_distinct(key, 0.05).alias("d")).first()["d"] or 0
-    candidates = hashed
-    if estimate > 64 * max(int(n), 1):
-        cutoff = format(min(16 ** 8 - 1, int(16 ** 8 * 8 * n / estimate)), "08x")
-        narrowed = hashed.where(F.substring("_h", 1, 8) < F.lit(cutoff)).distinct().persist()
-        if narrowed.count() >= n:
-            candidates = narrowed
-    if candidates is hashed:
-        candidates = hashed.distinct()
-    top = candidates.orderBy("_h", key).limit(int(n))
-    return top.withColumn("sample_rank", F.row_number().over(Window.orderBy("_h", key)).cast("int")) \
-        .select(key, "sample_rank")
+    """The first ``n`` distinct non-null keys in order of their seeded hash (all when None or fewer)."""
+    ranked = hash_rank(df.select(key).where(F.col(key).isNotNull()).distinct(), key, seed)
+    if n is not None:
+        ranked = ranked.where(F.col("_rank") <= int(n))
+    return ranked.select(key, F.col("_rank").cast("int").alias("sample_rank"))

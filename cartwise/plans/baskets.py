@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import baskets as B
 from cartwise.operators import mining as M
-from cartwise.plans.common import tables
+from cartwise.plans.common import DEFAULT, tables
 from cartwise.plans.explore import ATTACH_COMMODITY_SQL
+from cartwise.session import dataset_folder
 
 
 def sampled_items(spark: SparkSession, root: str, n: int | None = 2000, seed: int = 42) -> DataFrame:
@@ -115,3 +116,28 @@ def commodity_association_rules(spark: SparkSession, root: str, min_support: flo
     """Association rules between commodities with support, confidence and lift."""
     lines, prod = tables(spark, root, "purchase_lines", "products")
     return M.association_rules(M.basket_sets(lines, prod), min_support, min_confidence)
+
+
+def commodity_cooccurrence(spark: SparkSession, root: str, folder: str = DEFAULT) -> DataFrame:
+    """How many of all baskets hold each commodity and each pair of commodities.
+
+    Two tables are left in ``folder``: ``commodities``, with every basket's commodities and
+    how often each occurs in it, and ``membership``, 0/1 per position of the vocabulary.
+    """
+    lines, prod = tables(spark, root, "purchase_lines", "products")
+    path = dataset_folder(spark, root, "tables/all_baskets") if folder == DEFAULT else folder
+    B.basket_commodities(lines, prod).write.mode("overwrite").parquet(f"{path}/commodities")
+    commodities = spark.read.parquet(f"{path}/commodities")
+    contents = B.basket_contents(commodities)
+    known = commodities.where("commodity is not null").select("commodity").distinct()
+    vocabulary = sorted(r["commodity"] for r in known.collect())  # bounded by the catalog
+    B.encode_baskets(contents, vocabulary).write.mode("overwrite").parquet(f"{path}/membership")
+    return B.commodity_cooccurrence(commodities, contents)
+
+
+COMMODITY_COOCCURRENCE_SQL = f"""
+WITH c AS (SELECT basket_num, commodity, COUNT(*) AS n FROM ({ATTACH_COMMODITY_SQL}) x
+           WHERE commodity IS NOT NULL AND basket_num IS NOT NULL GROUP BY ALL)
+SELECT a.commodity AS commodity1, b.commodity AS commodity2, COUNT(*) AS baskets,
+       CAST(SUM(CASE WHEN a.commodity = b.commodity THEN a.n END) AS BIGINT) AS lines
+FROM c a JOIN c b ON a.basket_num = b.basket_num AND a.commodity <= b.commodity GROUP BY 1, 2"""

@@ -115,6 +115,36 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_num ORDER BY commodity D
 SELECT product_num, department, commodity, rows FROM r WHERE rn = 1"""
 
 
+def build_purchase_history(spark: SparkSession, root: str, output_path: str | None = DEFAULT,
+                           checks_path: str = DEFAULT) -> DataFrame:
+    """The trusted purchase history that reports and models can start from, written as a table.
+
+    Valid lines without re-sent copies, each with its household's and product's current
+    attributes.  Rejected lines stay in the quarantine table with their reasons.
+    """
+    hh, prod = tables(spark, root, "households", "products")
+    checks = _folder(spark, root, checks_path, "tables/line_checks")
+    quarantine_purchase_lines(spark, root, checks)
+    history = C.purchase_history(passing_lines_table(spark, checks), hh, prod)
+    if output_path is None:
+        return history
+    path = _folder(spark, root, output_path, "tables/purchase_history")
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+PURCHASE_HISTORY_SQL = f"""
+WITH c AS ({LINES_CLEAN}),
+v AS (SELECT * FROM c WHERE purchase_date IS NOT NULL AND spend IS NOT NULL AND units IS NOT NULL
+        AND hshd_num IN (SELECT hshd_num FROM households) AND product_num IN (SELECT product_num FROM products)),
+f AS (SELECT * FROM v QUALIFY RANK() OVER (PARTITION BY basket_num, hshd_num, purchase_date, product_num, spend,
+             units, store_r, week_num, year ORDER BY loaded_at) = 1),
+h AS ({CURRENT_HOUSEHOLDS_SQL}), p AS ({CURRENT_PRODUCTS_SQL})
+SELECT f.*, h.loyalty, h.age_range, h.marital, h.income_range, h.homeowner, h.hshd_composition, h.hh_size,
+       h.children, p.department, p.commodity
+FROM f LEFT JOIN h USING (hshd_num) LEFT JOIN p USING (product_num)"""
+
+
 def profile_tables(spark: SparkSession, root: str) -> DataFrame:
     """Row count and per-column type and non-null count of each domain table."""
     return _profile({name: df for name, df in zip(TABLE_NAMES, tables(spark, root, *TABLE_NAMES))})

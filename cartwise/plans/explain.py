@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import explain as EX
 from cartwise.operators import scaling as SC
 from cartwise.plans.churn import FEATURES, labelled_split
-from cartwise.plans.common import tables
-from cartwise.plans.models import load_or_train
+from cartwise.plans.common import DEFAULT, tables
+from cartwise.plans.models import best_model, household_risks, load_or_train
+from cartwise.session import dataset_folder
 
 Z = [f"z_{f}" for f in FEATURES]
 
@@ -28,16 +29,11 @@ def _explainer_inputs(spark: SparkSession, root: str):
     return PipelineModel(stages=model.stages[1:]), rows, stats
 
 
-def churn_partial_dependence(spark: SparkSession, root: str, features=(0, 3), grid_size: int = 100) -> DataFrame:
-    """Partial dependence of the forest's churn probability on chosen features."""
-    classifier, rows, stats = _explainer_inputs(spark, root)
+def _dependence(classifier, rows: DataFrame, stats, features, grid_size: int) -> DataFrame:
+    """Partial dependence on the features at the given positions, with values in raw units too."""
     train = rows.where(F.col("split") == "train").select("hshd_num", *Z).cache()
-    chosen = []
-    for i in features:
-        c = Z[_clamp_feature(i)]
-        if c not in chosen:
-            chosen.append(c)
-    grids = {c: EX.pdp_grid(train, c, grid_size) for c in chosen}
+    chosen = list(dict.fromkeys(Z[_clamp_feature(i)] for i in features))
+    grids = {c: EX.pdp_grid(train, c, "hshd_num", grid_size) for c in chosen}
     curves = EX.partial_dependence(classifier, train, chosen, grids)
     mean = F.create_map(*[x for f, (m, _) in stats.items() for x in (F.lit(f"z_{f}"), F.lit(m))])
     scale = F.create_map(*[x for f, (_, s) in stats.items() for x in (F.lit(f"z_{f}"), F.lit(s))])
@@ -46,16 +42,19 @@ def churn_partial_dependence(spark: SparkSession, root: str, features=(0, 3), gr
                          .alias("raw_value"), "mean_probability")
 
 
-def _test_positions(rows: DataFrame, positions: list[int]) -> DataFrame:
-    """Test rows at the given 0-based positions in hshd_num order (clamped to the last)."""
-    test = rows.where(F.col("split") == "test")
-    n = test.count()
-    if n == 0:
-        raise ValueError("no test households")
-    wanted = sorted({min(int(p), n - 1) for p in positions})
-    head = test.orderBy("hshd_num").limit(wanted[-1] + 1)
-    numbered = head.withColumn("position", (F.row_number().over(Window.orderBy("hshd_num")) - 1).cast("int"))
-    return numbered.where(F.col("position").isin(wanted))
+def churn_partial_dependence(spark: SparkSession, root: str, features=(0, 3), grid_size: int = 100) -> DataFrame:
+    """Partial dependence of the forest's churn probability on chosen features."""
+    return _dependence(*_explainer_inputs(spark, root), features, grid_size)
+
+
+def _local(classifier, rows: DataFrame, positions, num_features: int, num_samples: int) -> DataFrame:
+    """Local explanations of the test households at the given positions."""
+    train = rows.where(F.col("split") == "train").select("hshd_num", *Z).cache()
+    asked = rows.sparkSession.createDataFrame([(int(p),) for p in positions], "index long")
+    instances = EX.rows_at(rows.where(F.col("split") == "test"), "hshd_num", asked)
+    out = EX.local_explanations(classifier, train, instances, "hshd_num", Z, num_features, num_samples)
+    return out.select("hshd_num", F.expr("substring(feature, 3)").alias("feature"),
+                      F.regexp_replace("condition", "z_", "").alias("condition"), "weight", "rank")
 
 
 def explain_churn_local(spark: SparkSession, root: str, positions=(0, 1, 2, 3, 4), num_features: int = 5,
@@ -64,11 +63,23 @@ def explain_churn_local(spark: SparkSession, root: str, positions=(0, 1, 2, 3, 4
     if any(int(p) < 0 for p in positions):
         raise ValueError("positions must be non-negative")
     classifier, rows, _ = _explainer_inputs(spark, root)
-    train = rows.where(F.col("split") == "train").select("hshd_num", *Z).cache()
-    instances = _test_positions(rows, list(positions))
-    out = EX.local_explanations(classifier, train, instances, "hshd_num", Z, num_features, num_samples)
-    return out.select("hshd_num", F.expr("substring(feature, 3)").alias("feature"),
-                      F.regexp_replace("condition", "z_", "").alias("condition"), "weight", "rank")
+    return _local(classifier, rows, positions, num_features, num_samples)
+
+
+def explain_best_model(spark: SparkSession, root: str, folder: str = DEFAULT) -> DataFrame:
+    """How the churn probability of the best compared model depends on recent spend and spend drop.
+
+    Two tables are left in ``folder``: ``scores``, the risk of every household under that
+    model, and ``example``, the local explanation of the second test household.
+    """
+    name, model, stats = best_model(spark, root)
+    path = dataset_folder(spark, root, "tables/best_model") if folder == DEFAULT else folder
+    household_risks(spark, root, model).write.mode("overwrite").parquet(f"{path}/scores")
+    classifier = PipelineModel(stages=model.stages[1:])
+    rows = SC.apply_scaler(labelled_split(spark, root), stats)
+    _local(classifier, rows, [1], 5, 5000).write.mode("overwrite").parquet(f"{path}/example")
+    curves = _dependence(classifier, rows, stats, (0, 3), 100)
+    return curves.select(F.lit(name).alias("model"), "feature", "grid_index", "z_value", "raw_value", "mean_probability")
 
 
 EXPLAIN_KINDS = ("lime", "pdp")
@@ -117,15 +128,12 @@ def answer_explain_requests(spark: SparkSession, root: str, num_samples: int = 5
         F.lit(None).cast("double").alias("value"))]
 
     lime = ok.where(F.col("explanation_type") == "lime")
-    wanted = [r.instance_idx for r in lime.select("instance_idx").distinct().collect()]
-    if wanted:
-        test = rows.where(F.col("split") == "test")
-        n = test.count()
-        instances = _test_positions(rows, wanted)
+    if not lime.isEmpty():
+        asked = lime.select(F.col("instance_idx").alias("index")).distinct()
+        instances = EX.rows_at(rows.where(F.col("split") == "test"), "hshd_num", asked)
         expl = EX.local_explanations(classifier, train, instances, "hshd_num", Z, 5, num_samples)
-        by_pos = expl.join(instances.select("hshd_num", "position"), "hshd_num")
-        req = lime.withColumn("position", F.least(F.col("instance_idx"), F.lit(max(n - 1, 0))))
-        frames.append(req.join(by_pos, "position").select(
+        by_index = expl.join(instances.select("hshd_num", F.col("index").alias("instance_idx")), "hshd_num")
+        frames.append(lime.join(by_index, "instance_idx").select(
             "request_id", "explanation_type", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason"),
             "hshd_num", F.expr("substring(feature, 3)").alias("feature"), F.col("rank").alias("item"),
             F.regexp_replace("condition", "z_", "").alias("condition"), F.lit(None).cast("double").alias("z_value"),
@@ -135,7 +143,7 @@ def answer_explain_requests(spark: SparkSession, root: str, num_samples: int = 5
     feats = sorted({r.feature_idx for r in pdp.select("feature_idx").distinct().collect()})
     if feats:
         cols = [Z[i] for i in feats]
-        grids = {c: EX.pdp_grid(train, c) for c in cols}
+        grids = {c: EX.pdp_grid(train, c, "hshd_num") for c in cols}
         curves = EX.partial_dependence(classifier, train, cols, grids)
         mean = F.create_map(*[x for f, (m, _) in stats.items() for x in (F.lit(f"z_{f}"), F.lit(m))])
         scale = F.create_map(*[x for f, (_, s) in stats.items() for x in (F.lit(f"z_{f}"), F.lit(s))])

@@ -35,11 +35,11 @@ def training_frame(spark: SparkSession, root: str):
 
     Iterative fitting runs one job per iteration, so the household table is
     sized to about 200,000 rows per partition: a single partition for small
-    data sets, and proportionally more (up to four per core) as data grows.
+    data sets, and proportionally more as data grows.
     """
     rows = labelled_split(spark, root)
     n = rows.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n // ROWS_PER_PARTITION)))
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
     rows = cut_lineage(rows.repartition(parts))
     stats = SC.fit_scaler(rows.where(F.col("split") == "train"), FEATURES)
     return rows, stats
@@ -119,6 +119,8 @@ def train_churn_balanced_boosting(spark: SparkSession, root: str, rounds: int =
     return _test_predictions(model, rows)
 
 
+# Folder of the comparison's winner.
+BEST = "churn_best"
 CANDIDATES = (
     ("logistic_regression", lambda train, stats: MO.train_logistic(train, stats)),
     ("random_forest", lambda train, stats: MO.train_random_forest(train, stats)),
@@ -149,11 +151,23 @@ def compare_churn_models(spark: SparkSession, root: str) -> DataFrame:
     results = [r for r, _ in fitted]
     models = {r[0]: m for r, m in fitted}
     best = max(results, key=lambda r: (r[2], -r[1]))
-    save_model(spark, models[best[0]], model_folder(spark, root, "churn_best"), stats)
+    path = model_folder(spark, root, BEST)
+    spark.createDataFrame([(best[0],)], "model string").coalesce(1).write.mode("overwrite").parquet(f"{path}/name")
+    save_model(spark, models[best[0]], path, stats)
     out = [(n, p, a, n == best[0]) for n, p, a in results]
     return spark.createDataFrame(out, "model string, position int, accuracy double, best boolean")
 
 
+def best_model(spark: SparkSession, root: str):
+    """(name, pipeline, statistics) of the comparison's winner; compared first when none is stored."""
+    path = model_folder(spark, root, BEST)
+    found = stored_model(spark, path)
+    if found is None:
+        compare_churn_models(spark, root)
+        found = stored_model(spark, path)
+    return spark.read.parquet(f"{path}/name").first()["model"], *found
+
+
 def churn_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts of the stored forest on the test households."""
     return ME.confusion_matrix(forest_test_predictions(spark, root))
@@ -180,15 +194,20 @@ def score_churn_requests(spark: SparkSession, root: str, quarantine_path: str |
     return MO.score_whatif(model, inputs)
 
 
-def score_all_households(spark: SparkSession, root: str, output_path: str | None = "default") -> DataFrame:
-    """Current churn risk of every household with the stored forest, written as a table."""
-    model, _ = load_or_train(spark, root)
+def household_risks(spark: SparkSession, root: str, model: PipelineModel) -> DataFrame:
+    """Current churn risk of every household under ``model``."""
     (lines,) = tables(spark, root, "purchase_lines")
     feats = FE.churn_features(lines, FE.activity_windows(lines))
-    scored = MO.churn_scores(model, feats, ["hshd_num"]).select(
+    return MO.churn_scores(model, feats, ["hshd_num"]).select(
         "hshd_num", "churn_prediction", "churn_probability",
         F.round(F.col("churn_probability") * 100, 1).alias("risk_pct"),
         (F.col("churn_probability") > 0.5).alias("high_risk"))
+
+
+def score_all_households(spark: SparkSession, root: str, output_path: str | None = "default") -> DataFrame:
+    """Current churn risk of every household with the stored forest, written as a table."""
+    model, _ = load_or_train(spark, root)
+    scored = household_risks(spark, root, model)
     if output_path is None:
         return scored
     path = dataset_folder(spark, root, "tables/household_scores") if output_path == "default" else output_path

@@ -77,7 +77,7 @@ def recommend_for_baskets(spark: SparkSession, root: str, output_path: str | Non
     vocabulary, scores = stored_scores(spark, root)
     ranked = AS.rank_predictors(scores, vocabulary)
     sets = basket_sets(lines, prod)
-    recs = AS.recommend(AS.array_items(sets, "basket_num", "items"), ranked, "basket_num")
+    recs = AS.recommend_for_sets(sets, ranked, "basket_num")
     if output_path is None:
         return recs
     path = dataset_folder(spark, root, "tables/basket_recommendations") if output_path == "default" else output_path

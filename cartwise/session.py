@@ -3,8 +3,9 @@
 Jobs that store models, checkpoints or intermediate tables write them under one
 shared folder.  On a cluster that folder is the one named by
 ``spark.checkpoint.dir`` (a distributed file system path); it is read from the
-session and never replaced.  Only when the setting is absent, as in local test
-runs, is a folder under the SQL warehouse used instead.
+session and never replaced.  Local sessions without the setting use a folder under
+the SQL warehouse; a cluster without it is an error, since its machines would each
+write to a disk of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings a job relies on; applied by ``build_session`` and checked by ``configure``.
+# Settings the jobs rely on, applied by ``build_session``.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,11 +25,16 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "cartwise",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` defaults to the session's own setting; adaptive execution
+    merges small partitions but never adds any, so it should suit the largest shuffle.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
@@ -36,19 +42,14 @@ def build_session(master: str = "local[*]", app_name: str = "cartwise",
     return builder.getOrCreate()
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings the jobs rely on to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored models, checkpoints and job tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cartwise"
     return root.rstrip("/")
 
@@ -63,28 +64,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def data_fingerprint(spark: SparkSession, root: str) -> str:
-    """A short tag for the data set under ``root``: its path and its files' sizes and times."""
-    parts = [root.rstrip("/")]
-    try:
-        jvm = spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(root)
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
-            parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
-    except Exception:  # an unlistable root is identified by its path alone
-        pass
-    return hashlib.md5("|".join(parts).encode("utf-8")).hexdigest()[:16]
-
-
 def dataset_folder(spark: SparkSession, root: str, purpose: str) -> str:
-    """A stable folder under the work root for artifacts derived from ``root``.
+    """The folder under the work root for artifacts derived from the data set at ``root``.
 
-    Models trained on one data set are stored apart from those of another (and
-    from an earlier state of the same folder), so a stored model is only reused
-    for the data it was trained on.
+    It depends on the data set's path alone, so models, merged tables and loaded
+    batches are found again after new data has arrived.  Training jobs replace a
+    stored model; scoring jobs only read it.
     """
-    return f"{work_root(spark)}/cartwise/{data_fingerprint(spark, root)}/{purpose}"
+    tag = hashlib.md5(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{work_root(spark)}/cartwise/{tag}/{purpose}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

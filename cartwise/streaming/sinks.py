@@ -54,19 +54,10 @@ def replace_keyed(spark: SparkSession, table_store: str, tables: dict[str, DataF
     return True
 
 
-# Largest micro-batch key set that is broadcast against the stored history.
-BROADCAST_KEYS = 2_000_000
-
-
 def first_seen(keys: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
     """The keys of a micro-batch that the stored history does not hold yet.
 
-    The batch's key set is small (bounded by the trigger size) and checked by
-    count, so it is broadcast and the history is only scanned, never shuffled;
-    an unusually large batch falls back to a shuffled join.
+    Adaptive execution broadcasts the batch's keys when they turn out to be few.
     """
-    keys = keys.persist()
-    small = keys.count() <= BROADCAST_KEYS
-    probe = F.broadcast(keys.select(*columns)) if small else keys.select(*columns)
-    known = seen.select(*columns).join(probe, columns, "left_semi")
+    known = seen.select(*columns).join(keys.select(*columns), columns, "left_semi")
     return keys.join(known, columns, "left_anti")

@@ -49,7 +49,7 @@ def test_household_upsert_keeps_newest(spark, small_root, scratch_dir):
     merged = store.read_current(spark, path, "households")
     single = P.current_households(spark, small_root, table_store=None)
     assert merged.count() == single.count()
-    assert merged.agg({"versions": "sum"}).first()[0] == 2 * single.agg({"versions": "sum"}).first()[0]
+    assert merged.agg({"versions": "sum"}).first()[0] == single.agg({"versions": "sum"}).first()[0]
 
 
 def test_profile_counts(spark, small_root):

@@ -69,7 +69,7 @@ def test_planted_feature_is_explained(spark):
     from pyspark.ml.feature import VectorAssembler
     clf = Pipeline(stages=[VectorAssembler(inputCols=["z_a", "z_b"], outputCol="features"),
                            RandomForestClassifier(labelCol="churn", numTrees=20, seed=1)]).fit(df)
-    grids = {c: pdp_grid(df, c, 10) for c in ("z_a", "z_b")}
+    grids = {c: pdp_grid(df, c, "hshd_num", 10) for c in ("z_a", "z_b")}
     curves = {(r.feature, r.grid_index): r.mean_probability
               for r in partial_dependence(clf, df, ["z_a", "z_b"], grids).collect()}
     a = [curves[("z_a", i)] for i in range(10)]
