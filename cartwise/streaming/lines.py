@@ -8,17 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwise.operators import cleaning as C
 from cartwise.operators.features import dated_lines
-from cartwise.sources import dataset_store as store
 from cartwise.streaming import sinks
 
-# Key folders of the running-total streams; a batch reads only the folders of the keys it touches.
-KEY_BUCKETS = 32
-
-
-def key_bucket(*cols: str):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)).cast("int")
-
-
 QUARANTINE_SCHEMA = ("basket_num bigint, hshd_num bigint, product_num bigint, purchase_raw string, "
                      "loaded_at timestamp, reasons array<string>")
 
@@ -31,8 +22,8 @@ def line_stream(spark: SparkSession, landing: str, schema, max_files: int | None
     return reader.parquet(landing)
 
 
-def _run(df: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
-    query = (df.writeStream.queryName(name).foreachBatch(handler)
+def _run(df: DataFrame, handler, checkpoint: str, name: str, mode: str = "append") -> StreamingQuery:
+    query = (df.writeStream.queryName(name).foreachBatch(handler).outputMode(mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
@@ -58,86 +49,46 @@ def clean_lines_stream(spark: SparkSession, landing: str, schema, households: Da
     return _run(line_stream(spark, landing, schema, max_files), handle, checkpoint, "clean_lines")
 
 
+def with_first_baskets(lines: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """The lines (``line`` = 1), and one row with ``basket`` = 1 when a key's basket is first seen.
+
+    Spark's streaming state remembers the baskets.  There is no watermark: late lines
+    still count for their key, so no basket is ever forgotten.
+    """
+    firsts = lines.select(*keys, "basket_num").dropDuplicates().select(
+        *keys, F.lit(0).alias("line"), F.lit(1).alias("basket"))
+    return lines.select(*keys, *measures, F.lit(1).alias("line"), F.lit(0).alias("basket")) \
+        .unionByName(firsts, allowMissingColumns=True)
+
+
+def _run_totals(totals: DataFrame, table: str, checkpoint: str, name: str) -> StreamingQuery:
+    """Write the keys that each micro-batch changes, with their new totals."""
+    return _run(totals, lambda batch, batch_id: sinks.write_batch(batch, table, batch_id), checkpoint, name, "update")
+
+
 def weekly_spend_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
                         max_files: int | None = None) -> StreamingQuery:
-    """Running spend, units, lines and distinct baskets per stored (year, week).
+    """Running spend, units, lines and distinct baskets per stored (year, week) in ``<out>/totals``.
 
-    Per micro-batch: partial sums of the batch, plus the batch's (year, week,
-    basket) keys not seen before (an anti-join against the stored key set,
-    pruned to the weeks the batch touches).  The totals table is rewritten as a
-    new version stamped with the batch id; late lines update their own week.
+    Read the table with :func:`cartwise.streaming.sinks.read_newest`.
     """
-    keys_table, totals_store = f"{out_dir}/week_baskets", f"{out_dir}/totals"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if sinks.applied_batch(spark, totals_store) >= batch_id:
-            return
-        rows = batch.where(F.col("year").isNotNull() & F.col("week_num").isNotNull())
-        keys = rows.select("year", "week_num", "basket_num").distinct() \
-            .withColumn("bucket", key_bucket("year", "week_num"))
-        if store.path_exists(spark, keys_table):
-            # Only the stored key buckets of the weeks this batch touches are read (folder pruning).
-            buckets = [r.bucket for r in keys.select("bucket").distinct().collect()]
-            seen = sinks.read_others(spark, keys_table, batch_id).where(F.col("bucket").isin(buckets))
-            new_keys = sinks.first_seen(keys, seen, ["bucket", "year", "week_num", "basket_num"])
-        else:
-            new_keys = keys
-        new_keys = new_keys.cache()
-        sinks.write_batch(new_keys, keys_table, batch_id, partition_by=("bucket",))
-        part = rows.groupBy("year", "week_num").agg(
-            F.sum("spend").alias("total_spend"), F.sum(F.col("units").cast("bigint")).alias("total_units"),
-            F.count(F.lit(1)).alias("lines")).join(
-            new_keys.groupBy("year", "week_num").agg(F.count(F.lit(1)).alias("baskets")),
-            ["year", "week_num"], "left")
-        old = store.read_current(spark, totals_store, "totals")
-        merged = part if old is None else old.unionByName(part, allowMissingColumns=True)
-        totals = merged.groupBy("year", "week_num").agg(
-            F.sum("total_spend").cast("decimal(25,4)").alias("total_spend"),
-            F.sum("total_units").cast("bigint").alias("total_units"),
-            F.sum("lines").cast("bigint").alias("lines"),
-            F.sum(F.coalesce("baskets", F.lit(0))).cast("bigint").alias("baskets"))
-        sinks.replace_keyed(spark, totals_store, {"totals": totals}, batch_id)
-        new_keys.unpersist()
-
-    return _run(line_stream(spark, landing, schema, max_files), handle, checkpoint, "weekly_spend")
+    lines = line_stream(spark, landing, schema, max_files).where("year is not null and week_num is not null")
+    totals = with_first_baskets(lines, ["year", "week_num"], ["spend", "units"]).groupBy("year", "week_num").agg(
+        F.sum("spend").cast("decimal(25,4)").alias("total_spend"), F.sum("units").alias("total_units"),
+        F.sum("line").alias("lines"), F.sum("basket").alias("baskets"))
+    return _run_totals(totals, f"{out_dir}/totals", checkpoint, "weekly_spend")
 
 
 def household_activity_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
                               max_files: int | None = None) -> StreamingQuery:
-    """Upsert lifetime activity per household as lines arrive.
+    """Lifetime activity per household in ``<out>/households``, updated as lines arrive.
 
-    Distinct baskets stay exact when a basket's lines arrive in several
-    batches: only (household, basket) keys not stored before add to the count.
+    Read the table with :func:`cartwise.streaming.sinks.read_newest`.
     """
-    keys_table, totals_store = f"{out_dir}/household_baskets", f"{out_dir}/households"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if sinks.applied_batch(spark, totals_store) >= batch_id:
-            return
-        rows = dated_lines(batch).where(F.col("hshd_num").isNotNull())
-        keys = rows.select("hshd_num", "basket_num").distinct().withColumn("bucket", key_bucket("hshd_num"))
-        if store.path_exists(spark, keys_table):
-            # Only the stored key buckets this batch touches are read (folder pruning).
-            buckets = [r.bucket for r in keys.select("bucket").distinct().collect()]
-            seen = sinks.read_others(spark, keys_table, batch_id).where(F.col("bucket").isin(buckets))
-            new_keys = sinks.first_seen(keys, seen, ["bucket", "hshd_num", "basket_num"])
-        else:
-            new_keys = keys
-        new_keys = new_keys.cache()
-        sinks.write_batch(new_keys, keys_table, batch_id, partition_by=("bucket",))
-        part = rows.groupBy("hshd_num").agg(
-            F.sum(F.coalesce(F.col("spend"), F.lit(0).cast("decimal(15,4)"))).alias("spend_lifetime"),
-            F.count(F.lit(1)).alias("lines"), F.min("purchase_date").alias("first_purchase"),
-            F.max("purchase_date").alias("last_purchase")).join(
-            new_keys.groupBy("hshd_num").agg(F.count(F.lit(1)).alias("transactions_lifetime")), "hshd_num", "left")
-        old = store.read_current(spark, totals_store, "households")
-        merged = part if old is None else old.unionByName(part, allowMissingColumns=True)
-        table = merged.groupBy("hshd_num").agg(
-            F.sum("spend_lifetime").cast("decimal(25,4)").alias("spend_lifetime"),
-            F.sum(F.coalesce("transactions_lifetime", F.lit(0))).cast("bigint").alias("transactions_lifetime"),
-            F.sum("lines").cast("bigint").alias("lines"),
-            F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"))
-        sinks.replace_keyed(spark, totals_store, {"households": table}, batch_id)
-        new_keys.unpersist()
-
-    return _run(line_stream(spark, landing, schema, max_files), handle, checkpoint, "household_activity")
+    lines = dated_lines(line_stream(spark, landing, schema, max_files)).where("hshd_num is not null") \
+        .withColumn("spend", F.coalesce("spend", F.lit(0).cast("decimal(15,4)")))
+    activity = with_first_baskets(lines, ["hshd_num"], ["spend", "purchase_date"]).groupBy("hshd_num").agg(
+        F.sum("spend").cast("decimal(25,4)").alias("spend_lifetime"), F.sum("basket").alias("transactions_lifetime"),
+        F.sum("line").alias("lines"), F.min("purchase_date").alias("first_purchase"),
+        F.max("purchase_date").alias("last_purchase"))
+    return _run_totals(activity, f"{out_dir}/households", checkpoint, "household_activity")

@@ -48,20 +48,19 @@ def upload_batches_stream(spark: SparkSession, landing: str, schema, out_dir: st
                           checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Collect uploaded files as they arrive and load each batch once all its files are valid.
 
-    Files are appended per micro-batch; batch outcomes are re-evaluated for the
-    batches a micro-batch touches, and the newest accepted batch replaces the
-    stored tables when it is newer than the one loaded (never twice).
+    Only the batches that a micro-batch adds files to are checked again.  Their outcomes go
+    to ``<out>/outcomes`` (see :func:`cartwise.streaming.sinks.read_newest`), and the newest
+    accepted batch replaces the stored tables unless it is the one already loaded.
     """
-    files_table, outcomes_store = f"{out_dir}/files", f"{out_dir}/outcomes"
+    files_table, outcomes_table = f"{out_dir}/files", f"{out_dir}/outcomes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, files_table, batch_id)
         files = sinks.read_batches(spark, files_table)
-        outcomes = U.batch_outcomes(files).cache()
-        best = U.newest_accepted(outcomes)
+        touched = batch.select("batch_id").distinct()
+        sinks.write_batch(U.batch_outcomes(files.join(touched, "batch_id", "left_semi")), outcomes_table, batch_id)
+        best = U.newest_accepted(sinks.read_newest(spark, outcomes_table, "batch_id"))
         if best is not None:
             U.load_batch(spark, files, best["batch_id"], store_path)
-        sinks.replace_keyed(spark, outcomes_store, {"outcomes": outcomes}, batch_id)
-        outcomes.unpersist()
 
     return _run(_stream(spark, landing, schema, max_files), handle, checkpoint, "upload_batches")

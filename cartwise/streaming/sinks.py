@@ -1,63 +1,27 @@
-"""Idempotent micro-batch outputs."""
+"""Micro-batch outputs that may be written again after a restart."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.sources import dataset_store as store
-
-
 # Folder key of the per-micro-batch output folders.
 PART = "micro_batch"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Append-by-batch: the rows of one micro-batch under ``<table>/micro_batch=<id>`` (replay-safe).
-
-    ``partition_by`` adds folder levels below the batch folder, so readers can
-    prune to the keys a later batch touches.
-    """
-    if partition_by:
-        df = df.repartition(*partition_by)  # one file per folder and batch
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table.rstrip('/')}/{PART}={int(batch_id)}")
-
-
-def read_others(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """Rows appended by every micro-batch except ``batch_id``."""
-    return spark.read.parquet(table).where(F.col(PART) != int(batch_id)).drop(PART)
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """The rows of one micro-batch under ``<table>/micro_batch=<id>``; a repeated batch replaces itself."""
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{PART}={int(batch_id)}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All rows appended so far (without the batch column)."""
-    if not store.path_exists(spark, table):
-        if schema is None:
-            raise FileNotFoundError(table)
-        return spark.createDataFrame([], schema)
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All rows written so far (without the batch column)."""
     return spark.read.parquet(table).drop(PART)
 
 
-def applied_batch(spark: SparkSession, table_store: str) -> int:
-    """The last micro-batch id applied to a versioned keyed table (-1 when none)."""
-    version = store.latest_version(spark, table_store)
-    return -1 if version is None else int(store.read_marker(spark, table_store, version) or -1)
-
-
-def replace_keyed(spark: SparkSession, table_store: str, tables: dict[str, DataFrame], batch_id: int) -> bool:
-    """Write new versions of keyed tables stamped with ``batch_id``; False when already applied."""
-    if applied_batch(spark, table_store) >= batch_id:
-        return False
-    store.write_version(spark, table_store, tables, meta=str(int(batch_id)))
-    return True
-
-
-def first_seen(keys: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
-    """The keys of a micro-batch that the stored history does not hold yet.
-
-    Adaptive execution broadcasts the batch's keys when they turn out to be few.
-    """
-    known = seen.select(*columns).join(keys.select(*columns), columns, "left_semi")
-    return keys.join(known, columns, "left_anti")
+def read_newest(spark: SparkSession, table: str, *keys: str) -> DataFrame:
+    """The current row of every key, for tables whose batches hold the changed rows only."""
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in (*keys, PART)]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), PART).alias("row"))
+    return newest.select(*keys, "row.*")
