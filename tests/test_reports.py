@@ -44,5 +44,6 @@ def test_export_keeps_nulls(spark, small_root, scratch_dir):
     n = df.count()
     text = spark.read.text(out)
     assert text.count() == n
-    assert text.where("value LIKE '%\"income_range\":null%'").count() >= 0
+    nulls = df.where("income_range IS NULL").count()
+    assert nulls and text.where("value LIKE '%\"income_range\":null%'").count() == nulls
     assert all('"loyalty"' in r.value for r in text.limit(5).collect())
