@@ -97,13 +97,22 @@ def category_preferences(lines: DataFrame, households: DataFrame, products: Data
     return ranked.select("department", "commodity", "total_spend", "unique_customers", "rank")
 
 
+def _visits(lines: DataFrame, *keys: str) -> DataFrame:
+    """Lines and spend per basket and household within ``keys``.
+
+    Counting two kinds of distinct values copies every input row, so it starts from these fewer rows.
+    """
+    return lines.groupBy(*keys, "basket_num", "hshd_num").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("spend").alias("spend"))
+
+
 def weekly_active_households(lines: DataFrame) -> DataFrame:
     """Households, baskets, lines and spend per stored year and week."""
     kept = lines.where(F.col("year").isNotNull() & F.col("week_num").isNotNull())
-    return kept.groupBy("year", "week_num").agg(
+    return _visits(kept, "year", "week_num").groupBy("year", "week_num").agg(
         F.count_distinct("hshd_num").alias("households"),
         F.count_distinct("basket_num").alias("baskets"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.sum("spend").cast("decimal(25,4)").alias("total_spend"))
 
 
@@ -153,8 +162,9 @@ def store_region_spend(lines: DataFrame) -> DataFrame:
     """
     kept = lines.where(F.col("year").isNotNull() & F.col("week_num").isNotNull()) \
         .withColumn("store_region", F.upper(clean_text("store_r")))
-    return kept.groupBy("store_region", "year", "week_num").agg(
-        F.count(F.lit(1)).alias("lines"),
+    keys = ["store_region", "year", "week_num"]
+    return _visits(kept, *keys).groupBy(*keys).agg(
+        F.sum("lines").alias("lines"),
         F.count_distinct("basket_num").alias("baskets"),
         F.count_distinct("hshd_num").alias("households"),
         F.sum("spend").cast("decimal(25,4)").alias("total_spend"))
