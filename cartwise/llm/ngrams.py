@@ -40,15 +40,19 @@ def _continuations(counts: np.ndarray, size: int) -> np.ndarray:
     return (counts.reshape(size, -1) > 0).sum(axis=0).astype(np.float64)
 
 
-def modified_discounts(counts: np.ndarray) -> np.ndarray:
-    """Discounts for counts of 0, 1, 2 and 3 or more, from the counts of counts."""
-    n1, n2, n3, n4 = (float(np.count_nonzero(counts == k)) for k in (1, 2, 3, 4))
+def discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
+    """Discounts for counts of 0, 1, 2 and 3 or more, from how many n-grams were counted 1 to 4 times."""
     if not (n1 and n2 and n3 and n4):
-        return np.array([0.0, 0.5, 0.75, 0.9])
+        return [0.0, 0.5, 0.75, 0.9]
     y = n1 / (n1 + 2 * n2)
     found = [0.0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
     # Always above zero, so that every context leaves something to the lower order.
-    return np.clip(found, [0.0, 0.1, 0.1, 0.1], [0.0, 1.0, 2.0, 3.0])
+    return np.clip(found, [0.0, 0.1, 0.1, 0.1], [0.0, 1.0, 2.0, 3.0]).tolist()
+
+
+def modified_discounts(counts: np.ndarray) -> np.ndarray:
+    """Discounts for the n-grams in ``counts``."""
+    return np.array(discounts(*(float(np.count_nonzero(counts == k)) for k in (1, 2, 3, 4))))
 
 
 def interpolate(counts: np.ndarray, lower: np.ndarray, size: int) -> np.ndarray:

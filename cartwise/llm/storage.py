@@ -14,8 +14,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/cartwise-llm/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once and read it back, so that later steps survive lost executors."""
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write ``df`` once and read it back, so that later steps survive lost executors.
+
+    ``options`` are Spark's options for writing Parquet.
+    """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)

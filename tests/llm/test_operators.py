@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.llm import bpe, decontamination, html_text, line_dedup, neighbours, quality, secrets, simhash, toxicity, warc
+from cartwise.llm.ngrams import discounts
 from cartwise.llm.page_layouts import labelled_pages
 from cartwise.llm.queries import tokenizer_file
 
@@ -131,6 +133,52 @@ def test_quality_rejects_noise_and_keeps_clean_texts(spark):
     assert not kept & {900, 901} and len(kept) >= 295
 
 
+def bits_per_word(trusted, text):
+    """Word pairs with Kneser-Ney smoothing, straight from the formula; single counts are discounted wholly."""
+    def pairs_of(body):
+        words = (body or "").split()
+        return list(zip(["<s>", *words], [*words, "</s>"]))
+
+    pairs = Counter(p for body in trusted for p in pairs_of(body))
+    contexts, total = Counter(b for _, b in pairs), Counter()
+    for (a, _), n in pairs.items():
+        total[a] += n
+
+    def steps(counts):
+        sizes = Counter(counts.values())
+        return [0, 1, *discounts(*[sizes[k] for k in (1, 2, 3, 4)])[2:]]
+
+    high, low = steps(pairs), steps(contexts)
+    spare = sum(low[min(n, 3)] for n in contexts.values()) / len(pairs)
+    left_over = Counter()
+    for (a, _), n in pairs.items():
+        left_over[a] += high[min(n, 3)] / total[a]
+
+    def chance(a, b):
+        lower = (contexts[b] - low[min(contexts[b], 3)]) / len(pairs) + spare / (len(contexts) + 1)
+        n = pairs[a, b]
+        return (n - high[min(n, 3)]) / total[a] + left_over[a] * lower if a in total else lower
+
+    return -sum(math.log2(chance(*p)) for p in pairs_of(text)) / len(pairs_of(text))
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 20, 0])
+def test_perplexity_equals_the_formula_whatever_is_sent_or_joined(spark, odd_docs, frequent):
+    trusted = [some_text(k) for k in range(40)] + [None, ""]
+    model = quality.train(spark.createDataFrame([(t,) for t in trusted], "text string"))
+    found = quality.perplexities(odd_docs, model, frequent=frequent).collect()
+    texts = {r.doc_id: r.text for r in odd_docs.collect()}
+    assert {r.doc_id for r in found} == set(texts)
+    for row in found:
+        assert row.bits == pytest.approx(bits_per_word(trusted, texts[row.doc_id]))
+
+
+def test_without_trusted_texts_or_documents_nothing_is_rejected(spark, odd_docs):
+    nobody = odd_docs.where("false").select("doc_id")
+    assert quality.keep_good(odd_docs, nobody).count() == odd_docs.count()
+    assert quality.keep_good(odd_docs.where("false"), odd_docs.select("doc_id")).count() == 0
+
+
 def test_fewest_edits_is_the_best_substring_distance():
     assert decontamination.fewest_edits("abcdef", "xxabcdefyy") == 0
     assert decontamination.fewest_edits("abcdef", "xxabXdefyy") == 1
