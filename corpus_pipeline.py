@@ -16,7 +16,7 @@ from cartwise.llm.storage import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose perplexity lies outside the limits of trusted texts in their language."""
+    """Drop documents less predictable than trusted texts in their language."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return quality.keep_good(docs, labels.where("quality = 1"))
 
