@@ -1,25 +1,23 @@
 """Finding benchmark passages in documents, edited copies included.
 
-Comparing by edit distance everywhere is far too slow, so windows are embedded
-first: a random walk over the words either stays or moves on at every step, as a
-random function of the word it stands on, and writes down what it reads.  After an
-inserted or missing word two such walks soon fall into step again, so a small edit
-distance becomes a small Hamming distance.  Samples of the written positions then
-serve as hash keys, and several independent walks are taken to reach the wanted
-recall.  Whatever shares a key is verified by its true edit distance.
-
-Documents are walked from every few words on and items from every word, so a
-passage is met wherever it begins.  Case (A-Z) and white space do not count.
-Items shorter than ``MIN_WORDS`` words, null ones included, are too common to tell
-a leak and match nothing, and neither does a null or empty document.
+Comparing by edit distance everywhere is far too slow, so a filter comes first.  An
+edit spoils only the few short runs of characters (grams) that it touches, and a copy
+keeps the others wherever its edits lie.  Documents are therefore read in blocks, and
+for every item the grams that it shares with a stretch of its own length are added
+up, rare ones weighing more.  How much a copy keeps at the edit limit is found by
+spoiling each item at random places; stretches that reach it are verified by their
+true edit distance.  The work grows with the text times the number of items.
+
+Items are measured in characters, so scripts without blanks are searched alike.  Case
+(A-Z) and the kind and length of white space do not count.  Items too short for
+the filter match nothing.
+Null and blank items match nothing, and neither does a null or empty document.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from itertools import islice
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,18 +26,15 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.batches import text_chunks
 
-MIN_WORDS = 5
-WALK = 12            # steps of a walk, on average half as many words
-SAMPLED = 8          # written positions that form a key
-DISTINCT = 5         # different words that an item's key must hold to be worth looking up
-STRIDE = 4           # words between the walks of a document
-ITEMS_AT_ONCE = 20_000
-
-
-def repetitions(recall: float, max_edits: float) -> int:
-    """Walks needed for ``recall`` when a share ``max_edits`` of the words differ and one window is met."""
-    untouched = (1 - max_edits) ** (WALK / 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - untouched))
+GRAM = 4                 # characters of a gram
+GRAM_BITS = 16           # grams are known by hashes of so many bits
+HEAVIEST = 15            # weight of a gram at most, so that a block's sum fits in a byte
+BLOCK = 16               # characters that are added up together
+BLOCKS_AT_ONCE = 1 << 15
+TRIALS = 200             # random sets of edits that tell what a copy keeps
+LONGEST_ROW = 2_048      # stretches up to this length are verified side by side
+ROWS_AT_ONCE = 256
+ITEMS_AT_ONCE = 1_000
 
 
 def fewest_edits(item: str, text: str) -> int:
@@ -62,90 +57,157 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split()
+def fewest_edits_each(items: list[str], texts: list[str]) -> np.ndarray:
+    """``fewest_edits`` of each item and the text beside it, all pairs side by side in 64-bit words."""
+    words = -(-max(map(len, items)) // 64)
+    equal = np.zeros((max(map(len, texts)), words, len(items)), np.uint64)
+    up = np.zeros((words, len(items)), np.uint64)
+    for k, (item, text) in enumerate(zip(items, texts)):
+        # Items end at the highest bit.  The bits below them match everything, which costs no edits.
+        free = 64 * words - len(item)
+        chars, place = np.unique(_codes(item), return_inverse=True)
+        bits = np.zeros((len(chars) + 1, 64 * words), np.uint8)
+        bits[:, :free] = 1
+        bits[place, free + np.arange(len(item))] = 1
+        masks = np.packbits(bits, axis=1, bitorder="little").view("<u8")
+        own = _codes(text)
+        at = np.minimum(np.searchsorted(chars, own), len(chars) - 1)
+        equal[:len(own), :, k] = masks[np.where(chars[at] == own, at, len(chars))]
+        equal[len(own):, :, k] = masks[-1]
+        up[:, k] = ~masks[-1]
+    down, one, top = np.zeros_like(up), np.uint64(1), np.uint64(63)
+    edits = np.array([len(item) for item in items])
+    best = edits.copy()
+
+    def shifted(bits: np.ndarray) -> np.ndarray:
+        moved = bits << one
+        moved[1:] |= bits[:-1] >> top
+        return moved
+
+    for column in equal:
+        total = (column & up) + up
+        carry = (total < up).astype(np.uint64)
+        for k in range(1, words):
+            total[k] += carry[k - 1]
+            carry[k] |= total[k] < carry[k - 1]
+        diagonal = (total ^ up) | column
+        rise, fall = down | ~(diagonal | up), up & diagonal
+        edits += (rise[-1] >> top).astype(np.int64) - (fall[-1] >> top).astype(np.int64)
+        np.minimum(best, edits, out=best)
+        rise, fall, stay = shifted(rise), shifted(fall), column | down
+        up, down = fall | ~(stay | rise), rise & stay
+    return best
+
+
+def _plain(text: str | None) -> str:
+    return b" ".join((text or "").encode("utf-8", "replace").lower().split()).decode()
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _grams(codes: np.ndarray) -> np.ndarray:
+    """A hash of the gram that begins at each character, as far as there are whole ones."""
+    n = max(0, len(codes) - GRAM + 1)
+    found = np.zeros(n, np.uint32)
+    for k in range(GRAM):
+        found = found * np.uint32(0x01000193) + codes[k:k + n] * np.uint32(0x9E3779B1)
+    found ^= found >> np.uint32(15)
+    return found * np.uint32(0x85EBCA6B) >> np.uint32(32 - GRAM_BITS)
+
+
+def _kept(weights: np.ndarray, edits: int, missed: float) -> int:
+    """The weight of grams that all but a share ``missed`` of copies keep after ``edits`` random edits."""
+    size = len(weights) + GRAM - 1
+    order = np.random.default_rng(size).random((TRIALS, size)).argsort(axis=1)
+    before = np.zeros((TRIALS, size + 1), np.int32)
+    np.cumsum(order < edits, axis=1, out=before[:, 1:])
+    return int(np.quantile((before[:, GRAM:] == before[:, :-GRAM]) @ weights.astype(np.int64), missed))
 
 
 class ItemIndex:
-    """Keys of all walks over a block of benchmark items."""
-
-    def __init__(self, items: list[tuple[int, str]], max_edits: float, recall: float, seed: int = 3):
-        self.max_edits = max_edits
-        split = [(number, words) for number, text in items if len(words := _words(text)) >= MIN_WORDS]
-        self.ids = [number for number, _ in split]
-        self.lengths = [len(words) for _, words in split]
-        self.texts = [b" ".join(words).decode() for _, words in split]
-        shortest = min(self.lengths, default=MIN_WORDS)
-        self.walk = min(WALK, shortest)
-        self.stride = max(1, min(STRIDE, shortest - self.walk + 1))
-        rng = np.random.default_rng(seed)
-        self.walks = [(rng.integers(0, 2**31, self.walk) * 2 + 1,
-                       set(rng.choice(self.walk, min(SAMPLED, self.walk), replace=False).tolist()))
-                      for _ in range(repetitions(recall, max_edits))]
-        padded = [w for _, words in split for w in [*words, *[b""] * WALK]]
-        starts = np.cumsum([0, *[n + WALK for n in self.lengths]])[:-1]
-        offset = np.concatenate([np.arange(n) for n in self.lengths]) if split else np.zeros(0, int)
-        item = np.repeat(np.arange(len(split)), self.lengths)
-        symbols = self.symbols(padded)
-        self.tables = []
-        for number in range(len(self.walks)):
-            keys, read = self.keys(symbols, np.repeat(starts, self.lengths) + offset, number)
-            # Keys of a few common words would meet in every text.
-            read.sort(axis=0)
-            telling = (np.diff(read, axis=0) != 0).sum(axis=0) + 1 >= min(DISTINCT, self.walk // 2)
-            order = np.flatnonzero(telling)[np.argsort(keys[telling], kind="stable")]
-            seen = np.zeros(1 << 20, bool)
-            seen[keys[order] & np.uint64(0xFFFFF)] = True
-            self.tables.append((seen, keys[order], item[order], offset[order]))
-
-    @staticmethod
-    def symbols(words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(crc32, words), np.uint32, len(words))
-
-    def keys(self, symbols: np.ndarray, starts: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sampled positions of walk ``number`` from each start, as one number each and one by one."""
-        factors, sampled = self.walks[number]
-        at, key, read = starts.copy(), np.zeros(len(starts), np.uint64), []
-        for step in range(self.walk):
-            symbol = symbols[at]
-            if step in sampled:
-                key = key * np.uint64(0x9E3779B97F4A7C15) + symbol
-                read.append(symbol)
-            at += (symbol * np.uint32(factors[step])) >> np.uint32(31)
-        return key ^ (key >> np.uint64(29)), np.array(read)
+    """The weighted grams of a block of benchmark items, and what copies keep of them."""
+
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, recall: float):
+        plain = [(number, text) for number, body in items if (text := _plain(body))]
+        self.ids, self.texts = [number for number, _ in plain], [text for _, text in plain]
+        self.most = [int(max_edits * len(text) + 1e-9) for text in self.texts]
+        grams = [_grams(_codes(text)) for text in self.texts]
+        every = np.bincount(np.concatenate([np.zeros(0, np.uint32), *grams]), minlength=1 << GRAM_BITS)
+        weights, self.needed, self.filtered = [], [], []
+        for k, own in enumerate(grams):
+            # How often a stretch of this length holds the gram by chance, going by the other items.
+            grams_here, place, n = np.unique(own, return_inverse=True, return_counts=True)
+            chance = (every[grams_here] - n + 0.5) / every.sum() * len(own)
+            weight = np.minimum(np.round(2 * np.log2(1 + 1 / chance)), HEAVIEST).astype(np.uint8)
+            needed = _kept(weight[place], self.most[k], 1 - recall) if len(own) else 0
+            if needed > 0:
+                self.filtered.append(k)
+                self.needed.append(needed)
+                weights.append((grams_here, weight))
+        self.table = np.zeros((1 << GRAM_BITS, len(weights)), np.uint8)
+        for column, (grams_here, weight) in enumerate(weights):
+            self.table[grams_here, column] = weight
+
+    def _stretches(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items and the stretches of ``codes`` that share enough with them: item, first and last character."""
+        if not self.filtered:
+            return
+        grams = _grams(np.concatenate([codes, np.zeros(BLOCK + GRAM, np.uint32)]))
+        grams = grams[:len(grams) // BLOCK * BLOCK].reshape(-1, BLOCK)
+        spans = [len(self.texts[k]) // BLOCK + 2 for k in self.filtered]
+        step = max(1, (1 << 20) // self.table.shape[1] // BLOCK)
+        for begin in range(0, len(grams), BLOCKS_AT_ONCE):
+            part = grams[begin:begin + BLOCKS_AT_ONCE + max(spans)]
+            sums = np.ascontiguousarray(np.concatenate([self.table[part[k:k + step]].sum(axis=1, dtype=np.uint8)
+                                                        for k in range(0, len(part), step)]).T)
+            for item, needed, span, own in zip(self.filtered, self.needed, spans, sums):
+                total = np.zeros(len(own) + span + 1, np.int32)
+                np.cumsum(own, dtype=np.int32, out=total[1:len(own) + 1])
+                total[len(own) + 1:] = total[len(own)]
+                enough = np.zeros(len(own) + 3, bool)
+                enough[1:-1] = total[span:] - total[:-span] >= needed
+                edges = np.flatnonzero(enough[1:] != enough[:-1])
+                spare = self.most[item] + GRAM
+                # Long stretches are cut into parts that overlap by the longest copy.
+                copy = len(self.texts[item]) + self.most[item]
+                for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
+                    start, end = (begin + first) * BLOCK - spare, (begin + last + span - 1) * BLOCK + spare
+                    while end - start > 4 * copy:
+                        yield item, start, start + 3 * copy
+                        start += 2 * copy
+                    yield item, start, end
 
     def matches(self, texts: list[str | None]) -> list[list[dict]]:
         """The items found in each text."""
-        words: list[bytes] = []
-        begins = []
-        for text in texts:
-            begins.append(len(words))
-            words += _words(text)
-            words += [b""] * (WALK + -(len(words) + WALK) % self.stride)
-        ends = np.array([*begins[1:], len(words)])
+        plain = [_plain(text) for text in texts]
+        begins = np.cumsum([0, *[len(text) + 1 for text in plain]])
         found: list[dict[int, int]] = [{} for _ in texts]
-        if not self.ids or not words:
-            return [[] for _ in texts]
-        symbols, starts = self.symbols(words), np.arange(0, len(words) - WALK + 1, self.stride)
-        tried = set()
-        for number, (seen, keys, items, offsets) in enumerate(self.tables):
-            own, _ = self.keys(symbols, starts, number)
-            likely = np.flatnonzero(seen[own & np.uint64(0xFFFFF)])
-            first, last = (np.searchsorted(keys, own[likely], side) for side in ("left", "right"))
-            for k in np.flatnonzero(first < last).tolist():
-                position = int(starts[likely[k]])
-                doc = int(np.searchsorted(ends, position, "right"))
-                for entry in range(int(first[k]), int(last[k])):
-                    item, start = int(items[entry]), position - int(offsets[entry])
-                    if item in found[doc] or (item, start) in tried:
-                        continue
-                    tried.add((item, start))
-                    spare = 1 + math.ceil(self.max_edits * self.lengths[item])
-                    low, high = max(begins[doc], start - spare), start + self.lengths[item] + spare
-                    window = b" ".join(words[low:min(high, int(ends[doc]))]).decode()
-                    edits = 0 if self.texts[item] in window else fewest_edits(self.texts[item], window)
-                    if edits <= self.max_edits * len(self.texts[item]):
-                        found[doc][item] = edits
+
+        def note(doc: int, item: int, edits: int) -> None:
+            if edits <= self.most[item]:
+                found[doc][item] = min(edits, found[doc].get(item, edits))
+
+        short = []
+        for item, first, last in self._stretches(_codes("\n".join(plain))):
+            doc = max(0, int(np.searchsorted(begins, first, "right")) - 1)
+            while doc < len(plain) and begins[doc] < last:
+                begin = int(begins[doc])
+                stretch = plain[doc][max(0, first - begin):last - begin]
+                if len(stretch) < len(self.texts[item]) - self.most[item]:
+                    pass
+                elif max(len(stretch), len(self.texts[item])) > LONGEST_ROW:
+                    note(doc, item, fewest_edits(self.texts[item], stretch))
+                else:
+                    short.append((doc, item, stretch))
+                doc += 1
+        short.sort(key=lambda row: (len(self.texts[row[1]]), len(row[2])))
+        for k in range(0, len(short), ROWS_AT_ONCE):
+            rows = short[k:k + ROWS_AT_ONCE]
+            for (doc, item, _), edits in zip(rows, fewest_edits_each([self.texts[i] for _, i, _ in rows],
+                                                                     [text for _, _, text in rows]).tolist()):
+                note(doc, item, edits)
         return [[{"item_id": self.ids[i], "edits": e, "similarity": 1 - e / len(self.texts[i])}
                  for i, e in sorted(row.items())] for row in found]
 

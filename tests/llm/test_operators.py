@@ -198,6 +198,28 @@ def test_leaks_are_found_edited_and_anywhere(spark):
     assert all([x.item_id for x in r.leaks] == r.expected for r in docs.withColumn("leaks", leaks(F.col("text"))).collect())
 
 
+def with_typos(text: str, share: float, seed: int) -> str:
+    """A share of the characters replaced, doubled or left out at random places, as made-up typing errors."""
+    rnd, chars = random.Random(seed), list(text)
+    for k in rnd.sample(range(len(chars)), int(share * len(chars))):
+        chars[k] = rnd.choice([rnd.choice("abcdefghijklmnopqrstuvwxyz"), chars[k] * 2, ""])
+    return "".join(chars)
+
+
+@pytest.mark.parametrize("share", [0.04, 0.08, 0.12, 0.19])
+def test_copies_with_scattered_typos_are_found(share):
+    items = [(k, some_text(500 + k, 15 + k % 40)) for k in range(100)]
+    index = decontamination.ItemIndex(items, 0.2, 0.9)
+    texts = [f"{some_text(k, 80)} {with_typos(text, share, k)} {some_text(k + 50, 30)}" for k, text in items]
+    assert sum(k in [x["item_id"] for x in row] for k, row in enumerate(index.matches(texts))) >= 90
+
+
+def test_edits_side_by_side_equal_edits_one_by_one():
+    pairs = [(some_text(k, 1 + k % 30), some_text(k + k % 3, k % 50)) for k in range(80)]
+    each = decontamination.fewest_edits_each([a for a, _ in pairs], [b for _, b in pairs])
+    assert each.tolist() == [decontamination.fewest_edits(*pair) for pair in pairs]
+
+
 def test_archives_give_back_every_payload(spark, scratch_dir):
     rows = [(k, f"http://x/{k}", "same" if k % 3 else f"page {k} é") for k in range(40)] + [(50, None, None), (51, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
