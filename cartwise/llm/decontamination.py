@@ -9,8 +9,9 @@ spoiling each item at random places; stretches that reach it are verified by the
 true edit distance.  The work grows with the text times the number of items.
 
 Items are measured in characters, so scripts without blanks are searched alike.  Case
-(A-Z) and the kind and length of white space do not count.  Items too short for
-the filter match nothing.
+(A-Z) and the kind and length of white space do not count.  Items too short for the
+filter are searched for by parts: with fewer edits than parts, one part is intact.
+Every item that is not blank can be found, so a very short one is found in many texts.
 Null and blank items match nothing, and neither does a null or empty document.
 """
 
@@ -135,7 +136,7 @@ class ItemIndex:
         self.most = [int(max_edits * len(text) + 1e-9) for text in self.texts]
         grams = [_grams(_codes(text)) for text in self.texts]
         every = np.bincount(np.concatenate([np.zeros(0, np.uint32), *grams]), minlength=1 << GRAM_BITS)
-        weights, self.needed, self.filtered = [], [], []
+        weights, self.needed, self.filtered, self.by_parts = [], [], [], []
         for k, own in enumerate(grams):
             # How often a stretch of this length holds the gram by chance, going by the other items.
             grams_here, place, n = np.unique(own, return_inverse=True, return_counts=True)
@@ -146,6 +147,8 @@ class ItemIndex:
                 self.filtered.append(k)
                 self.needed.append(needed)
                 weights.append((grams_here, weight))
+            else:
+                self.by_parts.append(k)
         self.table = np.zeros((1 << GRAM_BITS, len(weights)), np.uint8)
         for column, (grams_here, weight) in enumerate(weights):
             self.table[grams_here, column] = weight
@@ -208,6 +211,15 @@ class ItemIndex:
             for (doc, item, _), edits in zip(rows, fewest_edits_each([self.texts[i] for _, i, _ in rows],
                                                                      [text for _, _, text in rows]).tolist()):
                 note(doc, item, edits)
+        for item in self.by_parts:
+            whole, parts = self.texts[item], self.most[item] + 1
+            cuts = [len(whole) * k // parts for k in range(parts + 1)]
+            pieces = {whole[a:b] for a, b in zip(cuts, cuts[1:])}
+            for doc, text in enumerate(plain):
+                if whole in text:
+                    note(doc, item, 0)
+                elif parts > 1 and any(piece in text for piece in pieces):
+                    note(doc, item, fewest_edits(whole, text))
         return [[{"item_id": self.ids[i], "edits": e, "similarity": 1 - e / len(self.texts[i])}
                  for i, e in sorted(row.items())] for row in found]
 

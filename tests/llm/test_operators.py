@@ -192,7 +192,7 @@ def test_leaks_are_found_edited_and_anywhere(spark):
     edited = items[3][1].split()
     edited[12] = "changed"
     rows = [(k, f"{some_text(k, k)} {items[k][1].upper()} {some_text(k + 50)}", [k]) for k in range(20)]
-    rows += [(100, " ".join(edited), [3]), (101, some_text(77, 3000), []), (102, None, []), (103, "too short", [])]
+    rows += [(100, " ".join(edited), [3]), (101, some_text(77, 3000), []), (102, None, []), (103, "too short", [50])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, expected array<long>")
     leaks = decontamination.leak_finder(benchmark)
     assert all([x.item_id for x in r.leaks] == r.expected for r in docs.withColumn("leaks", leaks(F.col("text"))).collect())
@@ -214,6 +214,15 @@ def test_copies_with_scattered_typos_are_found(share):
     assert sum(k in [x["item_id"] for x in row] for k, row in enumerate(index.matches(texts))) >= 90
 
 
+def test_items_of_few_or_unspaced_words_are_found():
+    # Made-up sentences.
+    items = [(1, "窓の外では静かな川が石の橋の下を流れ、古い時計が七時を知らせた。"), (2, "red red red red red red blue blue"), (3, "Quixotry"),
+             (4, " "), (5, None), (6, "川")]
+    texts = [f"前置き。{items[0][1]}続き。", items[0][1].replace("静か", "賑や"), "so red red red red red red blue blue it was", "mere quixotri", "", None]
+    found = decontamination.ItemIndex(items, 0.2, 0.9).matches(texts)
+    assert [[(x["item_id"], x["edits"]) for x in row] for row in found] == [[(1, 0), (6, 0)], [(1, 2), (6, 0)], [(2, 0)], [(3, 1)], [], []]
+
+
 def test_edits_side_by_side_equal_edits_one_by_one():
     pairs = [(some_text(k, 1 + k % 30), some_text(k + k % 3, k % 50)) for k in range(80)]
     each = decontamination.fewest_edits_each([a for a, _ in pairs], [b for _, b in pairs])
