@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled rows that a model is fitted on at most; as ids and labels they take a few megabytes.
-MAX_LABELLED = 500_000
+# Labels sent to the texts at a time; as ids and labels they take some tens of megabytes.
+SENT_AT_ONCE = 2_000_000
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", most: int = MAX_LABELLED) -> DataFrame:
+def with_labels(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", at_once: int = SENT_AT_ONCE) -> DataFrame:
     """``docs`` that have labels, with the other columns of ``labels``.
 
-    At most ``most`` labels are used, a repeatable random choice.  That bound lets
-    them travel to the texts; the texts themselves stay where they are.
+    All labels are used.  They travel to the texts in parts of about ``at_once`` rows,
+    each with a scan of its own; the texts themselves stay where they are.
     """
-    few = labels.orderBy(F.xxhash64(doc_id)).limit(most)
-    return docs.join(F.broadcast(few), doc_id)
+    parts = max(1, -(-labels.count() // at_once))
+    part = F.pmod(F.xxhash64(doc_id), F.lit(parts))
+    return reduce(DataFrame.unionByName, [docs.join(F.broadcast(labels.where(part == k)), doc_id) for k in range(parts)])

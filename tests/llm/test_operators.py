@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.llm import bpe, decontamination, html_text, line_dedup, neighbours, quality, secrets, simhash, toxicity, warc
+from cartwise.llm.labels import with_labels
 from cartwise.llm.ngrams import discounts
 from cartwise.llm.page_layouts import labelled_pages
 from cartwise.llm.queries import tokenizer_file
@@ -126,6 +127,13 @@ def test_toxicity_tells_held_out_texts_apart(spark):
     assert {r.toxicity for r in alone.score(new).collect()} == {0.0}
 
 
+def test_every_label_reaches_its_text(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(10, 60)], "doc_id long, toxic int")
+    found = sorted(tuple(r) for r in with_labels(docs, labels, "doc_id", 15).collect())
+    assert found == [(k, f"text {k}", k % 2) for k in range(10, 50)]
+
+
 def test_quality_rejects_noise_and_keeps_clean_texts(spark):
     rows = [(k, some_text(k), "en") for k in range(300)] + [(900, "#%&" * 80, "en"), (901, "QX!! ZK!! " * 40, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
