@@ -27,9 +27,12 @@ from cartwise.llm.batches import text_chunks
 
 # Elements that do not interrupt a line of text; all others begin and end blocks.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr "
-             "output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+             "output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+             "math semantics annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded "
+             "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+             "munderover".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = set("script style noscript template textarea title iframe svg math object select button".split())
+SILENT = set("script style noscript template textarea title iframe svg object select button".split())
 ENDED_BY_SIBLING = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}]
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)""",
                    re.DOTALL)
@@ -75,6 +78,8 @@ class Page:
                 self.linked[stack[-1]] += len(text)
             at, tag = found.end(), (found[2] or "").lower()
             closing = bool(found[1])
+            if tag == "svg" and found[3].endswith("/"):
+                continue
             if tag in SILENT and not closing:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)

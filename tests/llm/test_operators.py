@@ -258,6 +258,13 @@ def test_main_text_of_layouts_and_odd_pages():
     assert model.texts([page, None, "", "<article><p>cut <b", "<p" * 50]) == ["A & B\nOne two\nThree", "", "", "cut", ""]
 
 
+def test_closed_pictures_and_formulas_keep_the_article():
+    model = html_text.ContentModel.fit(labelled_pages())
+    page = ('<body><article><h1>Title<svg class="i"/></h1><p>Energy <math><mi>E</mi><mo>=</mo><mi>m</mi></math> here.</p>'
+            "<p>Next <math/>line<svg><text>label</text></svg>.</p></article></body>")
+    assert model.texts([page]) == ["Title\nEnergy E=m here.\nNext line."]
+
+
 def test_secret_scanner_learns_from_labelled_findings(spark):
     # Made-up values in made-up sentences; none of them opens anything.
     def row(k):
