@@ -1,8 +1,9 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
 Passwords, keys and tokens look much like check sums, order numbers and file names.
-Every run of letters, digits and ``+/_-`` with a digit and ``MIN_CHARS`` characters or
-more is a candidate.  The forest tells them apart by length, by how characters follow
+Whatever is assigned to a password, secret, token or key is a candidate, of any length
+and with any characters, and so is every run of letters, digits and ``+/_-`` with
+``MIN_CHARS`` characters or more.  The forest tells them apart by length, by how characters follow
 each other, by how much of the candidate a dictionary covers, by whether it is part
 of a path, and by the words beside it.  It is trained on labelled findings.
 
@@ -29,7 +30,10 @@ from pyspark.sql import functions as F
 from cartwise.llm.storage import stored
 
 MIN_CHARS = 12
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z+/_\-]*+\d[A-Za-z0-9+/_\-]*+={0,2}")
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_\-]{{{MIN_CHARS},}}+={{0,2}}")
+NAMES = re.compile(r"passw|passphrase|pwd|secret|token|key", re.IGNORECASE)
+# The value after such a name: all between quotes, or all up to white space.
+ASSIGNED = re.compile(r"""[\w\-]*["']?\s*(?::=|=>|=|:)\s*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"'][^\s]*))""")
 WORD = re.compile(r"[^\W\d_]+")
 NEIGHBOUR_SLOTS = 48
 CONTEXT_CHARS = 40
@@ -62,7 +66,7 @@ class Describer:
         value, size = text[start:end], end - start
         kinds = [_kind(c) for c in value]
         shares = [kinds.count(k) / size for k in range(4)]
-        changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / (size - 1)
+        changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, size - 1)
         low = value.lower()
         pairs = [self.surprise.get(p, 10.0) for p in zip(low, low[1:]) if p[0].isalpha() and p[1].isalpha()]
         spread = -sum(n / size * math.log2(n / size) for n in Counter(value).values())
@@ -76,13 +80,24 @@ class Describer:
         return [float(size), *shares, changes, float(np.mean(pairs)) if pairs else 0.0, spread, words, *path, *given, *beside]
 
     def findings(self, text: str | None) -> list[tuple]:
-        found = []
-        for match in CANDIDATE.finditer(text or ""):
-            start, end = match.span()
-            if end - start >= MIN_CHARS:
-                digest = hashlib.sha256(match[0].encode("utf-8", "replace")).hexdigest()
-                found.append((start, end, digest, self.features(text, start, end)))
-        return found
+        text, spans = text or "", []
+        for name in NAMES.finditer(text):
+            match = ASSIGNED.match(text, name.end())
+            if match and (not spans or match.start(match.lastindex) >= spans[-1][1]):
+                start, end = match.span(match.lastindex)
+                if match.lastindex == 3:
+                    # Marks that end a clause or a call belong to the text around the value.
+                    end = start + len(text[start:end].rstrip(",;.)\"'")) or end
+                if end > start:
+                    spans.append((start, end))
+        assigned, at = len(spans), 0
+        for match in CANDIDATE.finditer(text):
+            while at < assigned and spans[at][1] <= match.start():
+                at += 1
+            if at == assigned or spans[at][0] >= match.end():
+                spans.append(match.span())
+        return [(start, end, hashlib.sha256(text[start:end].encode("utf-8", "replace")).hexdigest(),
+                 self.features(text, start, end)) for start, end in sorted(spans)]
 
 
 def common_words(docs: DataFrame, text: str = "text", words: int = 5_000) -> list[str]:

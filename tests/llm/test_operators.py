@@ -265,6 +265,15 @@ def test_closed_pictures_and_formulas_keep_the_article():
     assert model.texts([page]) == ["Title\nEnergy E=m here.\nNext line."]
 
 
+def test_assigned_values_and_long_runs_are_candidates():
+    # Made-up values; none of them opens anything.
+    texts = {"password=hunter2": ["hunter2"], "secret: correcthorsebatterystaple, then": ["correcthorsebatterystaple"],
+             'password="P@ssw0rd!2024#x"': ["P@ssw0rd!2024#x"], "id QWERTYUIOPASDFGHJKLZ end": ["QWERTYUIOPASDFGHJKLZ"],
+             "{'api_key': 'a b', \"token\": \"c\"}": ["a b", "c"], "the key to it": [], "commit 0123456789abcdef": ["0123456789abcdef"]}
+    describer = secrets.Describer(WORDS)
+    assert {t: [t[start:end] for start, end, *_ in describer.findings(t)] for t in texts} == texts
+
+
 def test_secret_scanner_learns_from_labelled_findings(spark):
     # Made-up values in made-up sentences; none of them opens anything.
     def row(k):
