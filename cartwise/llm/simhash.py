@@ -24,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
@@ -170,8 +170,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,
                   max_bits: int = 3) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, doc_id, text, words, max_bits)
-    surplus = groups.where(F.col(doc_id) != F.col("component_id")).select(doc_id)
+    """``docs`` with only the smallest id of each near-duplicate group; rows without an id stay.
+
+    Rows are told apart by id and text, and of those that repeat both one stays.
+    """
+    read = docs.withColumn("_body", F.xxhash64(F.coalesce(text, F.lit(""))))
+    row = F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.col("_body").alias("body")))
+    groups = near_duplicate_groups(read.withColumn("_row", row), "_row", text, words, max_bits)
+    surplus = groups.where(F.col("_row") != F.col("component_id")).select(
+        F.col("_row.id").alias(doc_id), F.col("_row.body").alias("_body"))
     # Surplus copies have no bound, so they are never broadcast.
-    return docs.join(surplus.hint("merge"), doc_id, "left_anti").select(*docs.columns)
+    kept = read.join(surplus.hint("merge"), [doc_id, "_body"], "left_anti")
+    repeat = F.row_number().over(Window.partitionBy(doc_id, "_body").orderBy("_body"))
+    return kept.withColumn("_repeat", repeat).where(F.col(doc_id).isNull() | (F.col("_repeat") == 1)).select(*docs.columns)

@@ -96,6 +96,13 @@ def test_near_duplicates_group_copies_and_keep_one(spark, odd_docs):
     assert simhash.near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart_by_text(spark):
+    rows = [(1, some_text(1)), (2, some_text(1)), (2, some_text(2)), (3, some_text(3)), (3, some_text(3)), (None, some_text(4)),
+            (None, some_text(4))]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[5], rows[6]], key=str)
+
+
 def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 8))
