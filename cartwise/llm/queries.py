@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import bpe, decontamination, html_text, line_dedup, neighbours, quality, simhash, toxicity, warc
+from cartwise.llm import (bpe, decontamination, exact_dedup, html_text, line_dedup, neighbours, periodic_runs, quality, simhash,
+                          token_alignment, toxicity, warc)
 from cartwise.llm.labels import with_labels
 from cartwise.llm.page_layouts import labelled_pages
 from cartwise.llm.storage import new_folder
@@ -22,6 +23,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file(folder: str | None = None) -> str:
+    """The sentencepiece model in ``folder``, which defaults to the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def encode_and_decode(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
     codec = bpe.Codec(spark, tokenizer or tokenizer_file())
@@ -89,3 +95,33 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     extract = html_text.extractor(spark, html_text.ContentModel.fit(labelled_pages()))
     pages = _table(spark, root, "pages").select("page_id", "url", extract(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the one that stays of those with the same text, and how many there are."""
+    return exact_dedup.copy_groups(_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, byte_tokenizer: str | None = None, piece_model: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers group in every document, and how well all documents support their links."""
+    aligned = token_alignment.align_documents(_table(spark, root, "documents"), byte_tokenizer or tokenizer_file(),
+                                              piece_model or piece_model_file())
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    return token_alignment.link_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_repeats(docs: DataFrame) -> DataFrame:
+    """Number of runs, the run with most repeats, and digests of all runs and of the collapsed text, for every document."""
+    found = periodic_runs.collapse_runs(docs)
+    # The quotient of two such numbers is exact enough to tell all different ones apart.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+        r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
