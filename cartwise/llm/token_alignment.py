@@ -15,6 +15,8 @@ not give back byte by byte, have no tokens.
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -34,6 +36,9 @@ CHUNK_CHARS = 500_000
 # At most this many pairs can each make up more than one part in as many of all links.
 MOST_FREQUENT_PAIRS = 500_000
 
+# A blank begins a new word for both tokenizers, unless other white space precedes it.
+CUT = re.compile(r"(?<=\S)(?= )")
+
 
 def shared(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions in ``a`` and in ``b`` of the values that both hold; both rise strictly."""
@@ -52,50 +57,70 @@ class Aligner:
         self.pieces = SentencePieceProcessor(model_proto=model)
         self.bytes_a = self.codec.token_bytes
         self.bytes_b = [self._piece_bytes(k) for k in range(self.pieces.vocab_size())]
-        self.length_a, self.blank_a = self._measures(self.bytes_a)
-        self.length_b, self.blank_b = self._measures(self.bytes_b)
+        self.sizes_a, self.sizes_b = [len(t) for t in self.bytes_a], [len(t) for t in self.bytes_b]
+        self.lengths_a, self.lengths_b = np.array(self.sizes_a), np.array(self.sizes_b)
+        self.blank_a, self.blank_b = (np.array([t[:1] == b" " for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        self.words: dict[str, tuple[bytes, bytes]] = {}
         self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.pieces.id_to_piece(number)
         return bytes.fromhex(piece[3:5]) if self.pieces.is_byte(number) else piece.replace("▁", " ").encode()
 
-    @staticmethod
-    def _measures(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return np.array([len(t) for t in tokens]), np.array([t[:1] == b" " for t in tokens])
+    def _learn(self, parts: set[str]) -> None:
+        """Tokenize parts not met before.  Neither tokenizer joins what lies on both sides of a cut."""
+        new = list(parts.difference(self.words))
+        second = self.pieces.encode([part[1:] for part in new], num_threads=1)
+        for part, first, ids_b in zip(new, self.codec.tokenizer.encode_batch_fast(new, add_special_tokens=False), second):
+            self.words[part] = array("I", first.ids).tobytes(), array("I", ids_b).tobytes()
+
+    def _given_back(self, text: str, a: np.ndarray, b: np.ndarray) -> bool:
+        whole = text.encode("utf-8", "replace")
+        return b"".join(map(self.bytes_a.__getitem__, a.tolist())) == whole \
+            and b"".join(map(self.bytes_b.__getitem__, b.tolist())) == whole
 
-    def _tokens(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of each text by both tokenizers; none unless both give its bytes back."""
-        packed = self.codec.encode([f" {t}" if t else None for t in texts])
-        rows = []
-        for text, ids_a, ids_b in zip(texts, packed, self.pieces.encode([t or "" for t in texts], num_threads=1)):
-            a, whole = np.frombuffer(ids_a, "<u4"), f" {text or ''}".encode("utf-8", "replace")
-            exact = text and b"".join(map(self.bytes_a.__getitem__, a.tolist())) == whole \
-                and b"".join(map(self.bytes_b.__getitem__, ids_b)) == whole
-            rows.append((a, np.array(ids_b, "<u4")) if exact else (a[:0], a[:0]))
-        return rows
+        whole = [f" {text}" if text else "" for text in texts]
+        split = [CUT.split(text) if text else [] for text in whole]
+        self._learn(set().union(*split))
+        for text, parts in zip(whole, split):
+            found = list(map(self.words.__getitem__, parts))
+            a, b = (np.frombuffer(b"".join(ids), "<u4") for ids in ([x for x, _ in found], [y for _, y in found]))
+            yield (a, b) if self._given_back(text, a, b) else (a[:0], b[:0])
 
     def _align(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
         """The groups of a window as ``a,a|b;a|b,b``, and a number for each pair of linked tokens."""
-        a, b = (np.frombuffer(ids, "<u4") for ids in window)
-        ends = shared(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]))
-        groups, last_a, last_b = [], 0, 0
-        for end_a, end_b in zip(*((e + 1).tolist() for e in ends)):
-            groups.append(",".join(map(str, a[last_a:end_a].tolist())) + "|" + ",".join(map(str, b[last_b:end_b].tolist())))
-            last_a, last_b = end_a, end_b
-        return ";".join(groups), (a[ends[0]].astype(np.int64) * len(self.bytes_b) + b[ends[1]]).tobytes()
+        rest_a, rest_b = (iter(memoryview(ids).cast("I")) for ids in window)
+        sizes_a, sizes_b = self.sizes_a, self.sizes_b
+        groups, links, end_a, end_b, a = [], [], 0, 0, next(rest_a)
+        while a is not None:
+            b = next(rest_b)
+            end_a, end_b, text_a, text_b = end_a + sizes_a[a], end_b + sizes_b[b], str(a), str(b)
+            while end_a != end_b:
+                if end_a < end_b:
+                    a = next(rest_a)
+                    end_a, text_a = end_a + sizes_a[a], f"{text_a},{a}"
+                else:
+                    b = next(rest_b)
+                    end_b, text_b = end_b + sizes_b[b], f"{text_b},{b}"
+            groups.append(f"{text_a}|{text_b}")
+            links.append(a * len(sizes_b) + b)
+            a = next(rest_a, None)
+        return ";".join(groups), array("q", links).tobytes()
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, np.ndarray]]:
         """For each text the numbers of tokens, the groups, and the pairs of its links."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        for remembered in (self.words, self.known):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
         for a, b in self._tokens(texts):
             if not len(a):
                 yield 0, 0, "", np.zeros(0, np.int64)
                 continue
             # Tokens, but for the first, that begin with a blank; anchors are those that begin at the same byte.
             word_a, word_b = np.flatnonzero(self.blank_a[a[1:]]) + 1, np.flatnonzero(self.blank_b[b[1:]]) + 1
-            at_a, at_b = shared(np.cumsum(self.length_a[a])[word_a - 1], np.cumsum(self.length_b[b])[word_b - 1])
+            at_a, at_b = shared(np.cumsum(self.lengths_a[a])[word_a - 1], np.cumsum(self.lengths_b[b])[word_b - 1])
             cuts_a = [0, *(4 * word_a[at_a]).tolist(), 4 * len(a)]
             cuts_b = [0, *(4 * word_b[at_b]).tolist(), 4 * len(b)]
             ids_a, ids_b = a.tobytes(), b.tobytes()
