@@ -36,8 +36,8 @@ CHUNK_CHARS = 500_000
 # At most this many pairs can each make up more than one part in as many of all links.
 MOST_FREQUENT_PAIRS = 500_000
 
-# A blank begins a new word for both tokenizers, unless other white space precedes it.
-CUT = re.compile(r"(?<=\S)(?= )")
+# Blanks begin a new word for both tokenizers, unless other white space precedes them or the text ends.
+CUT = re.compile(r"(?<=\S)(?= +[^ ])")
 
 
 def shared(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
