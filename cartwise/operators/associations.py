@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.keys import seeded_hash
+
 SCORE_SCHEMA = "target string, predictor string, importance double"
 # Forest fitting runs one job per tree level; small inputs are kept in few partitions.
 ROWS_PER_PARTITION = 200_000
@@ -123,6 +125,12 @@ def recommend(items: DataFrame, ranked: DataFrame, id_col: str, per_item: int =
     return ranked_out.select(id_col, "rank", F.col("candidate").alias("item"), "score", "based_on")
 
 
+def _matched(array_col: str, ranked: DataFrame) -> F.Column:
+    """The trained targets among the items of an array; only they matter for recommendations."""
+    targets = [r["target"] for r in ranked.select("target").distinct().collect()]
+    return F.array_intersect(array_col, F.array(*[F.lit(t) for t in targets]).cast("array<string>"))
+
+
 def recommend_for_sets(baskets: DataFrame, ranked: DataFrame, id_col: str, array_col: str = "items",
                        per_item: int = 3, k: int = 5) -> DataFrame:
     """:func:`recommend` for every row of ``baskets``, whose ``array_col`` holds each item once.
@@ -130,9 +138,28 @@ def recommend_for_sets(baskets: DataFrame, ranked: DataFrame, id_col: str, array
     Only trained targets matter for the outcome, and many baskets hold the same ones, so
     recommendations are worked out once per set of targets and then joined to the baskets.
     """
-    targets = [r["target"] for r in ranked.select("target").distinct().collect()]
-    known = F.array(*[F.lit(t) for t in targets]).cast("array<string>")
-    matched = baskets.select(id_col, F.array_intersect(array_col, known).alias("matched"))
+    matched = baskets.select(id_col, _matched(array_col, ranked).alias("matched"))
     sets = matched.select("matched").distinct()
     found = recommend(array_items(sets, "matched", "matched"), ranked, "matched", per_item, k)
     return matched.join(found, "matched").select(id_col, "rank", "item", "score", "based_on")
+
+
+def hidden_item_hits(baskets: DataFrame, ranked: DataFrame, id_col: str, array_col: str = "items", seed: int = 42,
+                     per_item: int = 3, k: int = 5) -> DataFrame:
+    """How often an item hidden from a basket is recommended for the basket's other items.
+
+    Of every basket with two items or more, one is hidden: that with the smallest seeded hash of
+    basket and item.  Baskets that hide the same item and hold the same trained targets have the
+    same outcome, so they are counted first and each such case is worked out once.
+    """
+    hashed = F.transform(array_col, lambda item: F.struct(
+        seeded_hash(F.concat_ws(":", F.col(id_col).cast("string"), item), seed).alias("hash"), item.alias("item")))
+    split = baskets.where(F.size(array_col) >= 2).select(array_col, F.array_min(hashed)["item"].alias("hidden")) \
+        .select("hidden", F.filter(array_col, lambda item: item != F.col("hidden")).alias("shown"))
+    cases = split.groupBy("hidden", _matched("shown", ranked).alias("matched")).agg(F.count("*").alias("baskets"))
+    sets = cases.select("matched").distinct()
+    found = recommend(array_items(sets, "matched", "matched"), ranked, "matched", per_item, k) \
+        .select("matched", F.col("item").alias("hidden"), F.lit(True).alias("hit"))
+    counted = cases.join(found, ["matched", "hidden"], "left").groupBy("hidden").agg(
+        F.sum("baskets").alias("baskets"), F.sum(F.when(F.col("hit"), F.col("baskets")).otherwise(0)).alias("hits"))
+    return counted.select(F.col("hidden").alias("commodity"), "baskets", "hits", (F.col("hits") / F.col("baskets")).alias("hit_rate"))

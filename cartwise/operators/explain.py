@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cartwise.operators.positions import exact_percentiles, with_positions
+from cartwise.operators.positions import exact_percentiles, exact_percentiles_of, with_positions
 
 
 def rows_at(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 def quartile_bins(train: DataFrame, columns: list[str], key: str) -> dict[str, list[float]]:
     """Training quartiles per feature (exact, linear interpolation)."""
-    return {c: exact_percentiles(train, c, key, QUARTILES) for c in columns}
+    return exact_percentiles_of(train, columns, key, QUARTILES)
 
 
 def _bin_of(col: F.Column, cuts: list[float]) -> F.Column:
@@ -107,6 +107,18 @@ def condition_text(name: str, b: int, cuts: list[float]) -> str:
             2: f"{q2:.2f} < {name} <= {q3:.2f}", 3: f"{name} > {q3:.2f}"}[b]
 
 
+def truncated_normal(rng, mean: float, deviation: float, low: float, high: float, size: int):
+    """Normal draws within [low, high], where ``mean`` lies too; draws outside are drawn anew."""
+    import numpy as np
+
+    if deviation <= 0 or high <= low:
+        return np.full(size, min(max(mean, low), high))
+    values = rng.normal(mean, deviation, size)
+    while (outside := np.flatnonzero((values < low) | (values > high))).size:
+        values[outside] = rng.normal(mean, deviation, outside.size)
+    return values
+
+
 def _generator(key: str, columns: list[str], cuts: dict, stats: dict, num_samples: int, seed: int):
     import numpy as np
     import pandas as pd
@@ -130,8 +142,7 @@ def _generator(key: str, columns: list[str], cuts: dict, stats: dict, num_sample
                 for b in bins:
                     mask = chosen == b
                     _, mean, std, lo, hi = stats[c][b]
-                    draw = rng.normal(mean, std, size=int(mask.sum())) if std > 0 else np.full(int(mask.sum()), mean)
-                    values[mask] = np.clip(draw, lo, hi)
+                    values[mask] = truncated_normal(rng, mean, std, lo, hi, int(mask.sum()))
                 values[0] = float(inst[c])
                 chosen[0] = own
                 data[c] = values

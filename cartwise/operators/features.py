@@ -42,9 +42,21 @@ class ActivityWindows:
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with a parsed ``purchase_date``; rows that have one already, like visits, stay as they are."""
+    if "purchase_date" in lines.columns:
+        return lines
     return lines.withColumn("purchase_date", parse_purchase_date("purchase_raw"))
 
 
+def visits(lines: DataFrame) -> DataFrame:
+    """Spend per household, basket and purchase date.
+
+    That is all the activity measures read of the feed, so a job that needs several of them, or
+    the measures of several dates, stores this table and reads the feed once.
+    """
+    return dated_lines(lines).groupBy("hshd_num", "basket_num", "purchase_date").agg(F.sum("spend").alias("spend"))
+
+
 def activity_windows(lines: DataFrame, as_of=None, recent_days: int = 30, mid_days: int = 90) -> ActivityWindows:
     """The anchor (``as_of`` or the latest purchase date) and the window starts.
 
@@ -163,7 +175,12 @@ def churn_labels(df: DataFrame, drop_threshold: float = 0.8) -> DataFrame:
 
 def churn_features(lines: DataFrame, windows: ActivityWindows, drop_threshold: float = 0.8) -> DataFrame:
     """Labelled feature table: household, the nine features in order, and churn."""
-    labelled = churn_labels(engagement_ratios(household_behavior(lines, windows)), drop_threshold)
+    return labelled_features(household_behavior(lines, windows), drop_threshold)
+
+
+def labelled_features(behavior: DataFrame, drop_threshold: float = 0.8) -> DataFrame:
+    """The feature table of households whose behavior is known already."""
+    labelled = churn_labels(engagement_ratios(behavior), drop_threshold)
     return labelled.select("hshd_num", *FEATURES, "churn")
 
 
@@ -183,8 +200,11 @@ def whatif_features(requests: DataFrame) -> DataFrame:
     parsed = requests.withColumn(
         "_j", F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
                                                 "allowNonNumericNumbers": "false"}))
-    # The parser stops at the end of the object, so whatever follows it is checked here.
-    valid = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    # The parser stops at the end of the object.  As the first of two array elements, the payload is read whole.
+    elements = F.from_json(F.concat(F.lit("["), "payload", F.lit(",0]")), "array<string>",
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.coalesce(F.size(elements) == 2, F.lit(False)) & F.col("payload").rlike(r"^\s*\{")
+    valid = F.coalesce(whole & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull(), F.lit(False))
     number = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
     feats = {f: F.when(valid, F.coalesce(F.when(F.col(f"_j.{f}").rlike(number), F.col(f"_j.{f}").try_cast("double")), F.lit(0.0)))
              for f in FEATURES}
@@ -220,7 +240,7 @@ def _quartile_score(value: Column, cuts: list[float], higher_is_better: bool) ->
     return F.when(value.isNull(), 1).otherwise(score).cast("int")
 
 
-def rfm_segments(lines: DataFrame, windows: ActivityWindows, accuracy: int = 10000) -> DataFrame:
+def rfm_segments(behavior: DataFrame, windows: ActivityWindows, accuracy: int = 10000) -> DataFrame:
     """Recency, frequency and monetary quartile scores and a segment per household.
 
     Recency is days from the anchor to the household's last dated purchase,
@@ -229,9 +249,8 @@ def rfm_segments(lines: DataFrame, windows: ActivityWindows, accuracy: int = 100
     (three numbers per measure), so scoring is a plain projection with no
     global sort or window.
     """
-    life = lifetime_activity(lines)
     end = F.lit(windows.end_date) if windows.end_date is not None else F.lit(None).cast("date")
-    base = life.select("hshd_num", F.datediff(end, "last_purchase").alias("recency_days"),
+    base = behavior.select("hshd_num", F.datediff(end, "last_purchase").alias("recency_days"),
                        F.col("transactions_lifetime").alias("frequency"),
                        F.col("spend_lifetime").alias("monetary"))
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))

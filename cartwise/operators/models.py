@@ -23,9 +23,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.keys import seeded_hash
 from cartwise.operators.features import FEATURES
 
 Z = [f"z_{f}" for f in FEATURES]
+# A hundred trees on so many households take a few gigabytes.
+MOST_TRAINING_ROWS = 200_000
 
 
 def scaling_stage(stats: dict[str, tuple[float, float]], keep: str = "*") -> SQLTransformer:
@@ -79,9 +82,19 @@ def fit_pipeline(train: DataFrame, stats, estimator_stages: list) -> PipelineMod
     return Pipeline(stages=[scaling_stage(stats), assembler(), *estimator_stages]).fit(train)
 
 
-def train_random_forest(train: DataFrame, stats, trees: int = 100, seed: int = 42) -> PipelineModel:
-    require_two_classes(class_counts(train))
-    return fit_pipeline(train, stats, [random_forest(trees, seed)])
+def training_sample(train: DataFrame, counts: dict[int, int], most_rows: int, key: str = "hshd_num", seed: int = 42) -> DataFrame:
+    """About ``most_rows`` rows at most, the same share of every class; all rows when there are no more."""
+    share = min(1.0, most_rows / max(1, sum(counts.values())))
+    place = F.conv(F.substring(seeded_hash(key, seed), -8, 8), 16, 10).cast("long")
+    return train.where(place < int(share * 2 ** 32))
+
+
+def train_random_forest(train: DataFrame, stats, trees: int = 100, seed: int = 42,
+                        most_rows: int = MOST_TRAINING_ROWS) -> PipelineModel:
+    """Fit the forest on ``most_rows`` households at most, since its fully grown trees are held on Spark's driver."""
+    counts = class_counts(train)
+    require_two_classes(counts)
+    return fit_pipeline(training_sample(train, counts, most_rows), stats, [random_forest(trees, seed)])
 
 
 def train_logistic(train: DataFrame, stats, max_iter: int = 1000) -> PipelineModel:

@@ -30,17 +30,27 @@ def with_positions(df: DataFrame, *keys: str) -> DataFrame:
         .withColumn("position", F.col("_start") + within - 1).drop("_part", "_start")
 
 
-def exact_percentiles(df: DataFrame, column: str, key: str, shares: tuple[float, ...]) -> list[float]:
-    """Percentiles of the non-null values, with linear interpolation between neighbours.
+def exact_percentiles_of(df: DataFrame, columns: list[str], key: str, shares: tuple[float, ...]) -> dict[str, list[float]]:
+    """Percentiles of each column's non-null values, with linear interpolation between neighbours.
 
-    ``key`` tells rows with equal values apart, so a frequent value spreads over many tasks.
+    All columns are ordered in one range-partitioned pass.  ``key`` tells rows with equal
+    values apart, so a frequent value spreads over many tasks.
     """
-    placed = with_positions(df.select(F.col(column).cast("double").alias("value"), F.col(key).alias("key"))
-                            .where("value is not null"), "value", "key")
-    last = placed.count() - 1
-    if last < 0:
-        raise ValueError(f"no values of {column}")
-    places = [share * last for share in shares]
-    wanted = sorted({f(place) for place in places for f in (math.floor, math.ceil)})
-    at = {r["position"]: r["value"] for r in placed.where(F.col("position").isin(wanted)).collect()}
-    return [at[math.floor(p)] + (p - math.floor(p)) * (at[math.ceil(p)] - at[math.floor(p)]) for p in places]
+    stacked = df.select(F.col(key).alias("key"), F.explode(F.array(*[
+        F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])).alias("of")) \
+        .select("of.*", "key").where("value is not null")
+    placed = with_positions(stacked, "column", "value", "key")
+    begins = {r["column"]: (r["first"], r["n"]) for r in placed.groupBy("column").agg(
+        F.min("position").alias("first"), F.count("*").alias("n")).collect()}
+    if missing := [c for i, c in enumerate(columns) if i not in begins]:
+        raise ValueError(f"no values of {', '.join(missing)}")
+    places = {c: [begins[i][0] + share * (begins[i][1] - 1) for share in shares] for i, c in enumerate(columns)}
+    wanted = {f(place) for own in places.values() for place in own for f in (math.floor, math.ceil)}
+    at = {r["position"]: r["value"] for r in placed.where(F.col("position").isin(*wanted)).collect()}
+    return {c: [at[math.floor(p)] + (p - math.floor(p)) * (at[math.ceil(p)] - at[math.floor(p)]) for p in own]
+            for c, own in places.items()}
+
+
+def exact_percentiles(df: DataFrame, column: str, key: str, shares: tuple[float, ...]) -> list[float]:
+    """:func:`exact_percentiles_of` one column."""
+    return exact_percentiles_of(df, [column], key, shares)[column]

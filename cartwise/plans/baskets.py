@@ -68,9 +68,11 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY lines DESC, commodity) AS INTEGER) AS ra
 FROM c QUALIFY rank <= 10"""
 
 
-def commodity_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    """Positions of the commodities present in the sampled baskets."""
-    return B.commodity_vocabulary(sampled_items(spark, root))
+def commodity_vocabulary(spark: SparkSession, root: str, path: str = DEFAULT) -> DataFrame:
+    """Positions of the commodities present in the sampled baskets, stored in ``path``, beside the basket models by default."""
+    folder = dataset_folder(spark, root, "models/basket_vocabulary") if path == DEFAULT else path
+    B.commodity_vocabulary(sampled_items(spark, root)).coalesce(1).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 COMMODITY_VOCABULARY_SQL = f"""

@@ -10,9 +10,10 @@ from cartwise.operators.explain import pick_instance
 from cartwise.operators import features as FE
 from cartwise.operators import sampling as SA
 from cartwise.operators import scaling as SC
-from cartwise.plans.common import tables
+from cartwise.plans.common import DEFAULT, tables
 from cartwise.plans.sqltext import purchase_date
 from cartwise.plans.cleaning import CURRENT_HOUSEHOLDS_SQL
+from cartwise.session import cut_lineage, dataset_folder
 
 FEATURES = list(FE.FEATURES)
 
@@ -153,9 +154,14 @@ def scaled_split(spark: SparkSession, root: str):
     return SC.apply_scaler(rows, stats), stats
 
 
-def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    """Nine churn features scaled with training-only mean and population deviation."""
-    scaled, _ = scaled_split(spark, root)
+def standardize_features(spark: SparkSession, root: str, scaler_path: str = DEFAULT) -> DataFrame:
+    """Nine churn features scaled with training-only mean and population deviation.
+
+    The mean and scale of each feature are stored in ``scaler_path``, beside the churn models by default.
+    """
+    scaled, stats = scaled_split(spark, root)
+    path = dataset_folder(spark, root, "models/churn_scaler") if scaler_path == DEFAULT else scaler_path
+    SC.stats_frame(spark, stats).coalesce(1).write.mode("overwrite").parquet(path)
     return scaled.select("hshd_num", "split", *[f"z_{f}" for f in FEATURES])
 
 
@@ -193,18 +199,24 @@ SELECT 0 AS position, f.hshd_num, f.churn, """ + ", ".join(f"COALESCE(f.{x}, 0)
 FROM f JOIN s ON f.hshd_num = s.hshd_num WHERE s.split = 'test' ORDER BY f.hshd_num LIMIT 1"""
 
 
+def stored_behavior(spark: SparkSession, root: str, as_of=None):
+    """(every household's behavior, activity windows) from one pass over the feed, for jobs that read it repeatedly."""
+    (lines,) = tables(spark, root, "purchase_lines")
+    visits = cut_lineage(FE.visits(lines))
+    windows = FE.activity_windows(visits, as_of)
+    return cut_lineage(FE.household_behavior(visits, windows)), windows
+
+
 def household_rfm_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Recency, frequency and spend quartile scores and a retention segment per household."""
-    (lines,) = tables(spark, root, "purchase_lines")
-    return FE.rfm_segments(lines, FE.activity_windows(lines, as_of))
+    return FE.rfm_segments(*stored_behavior(spark, root, as_of))
 
 
 def segment_churn_rates(spark: SparkSession, root: str) -> DataFrame:
     """Households, churned households and churn rate per RFM segment (default windows)."""
-    (lines,) = tables(spark, root, "purchase_lines")
-    windows = FE.activity_windows(lines)
-    segments = FE.rfm_segments(lines, windows).select("hshd_num", "segment")
-    labels = FE.churn_features(lines, windows).select("hshd_num", "churn")
+    behavior, windows = stored_behavior(spark, root)
+    segments = FE.rfm_segments(behavior, windows).select("hshd_num", "segment")
+    labels = FE.labelled_features(behavior).select("hshd_num", "churn")
     joined = segments.join(labels, "hshd_num", "inner")
     agg = joined.groupBy("segment").agg(F.count(F.lit(1)).alias("households"),
                                         F.sum("churn").cast("bigint").alias("churned"))

@@ -122,18 +122,18 @@ def train_churn_balanced_boosting(spark: SparkSession, root: str, rounds: int =
 # Folder of the comparison's winner.
 BEST = "churn_best"
 CANDIDATES = (
-    ("logistic_regression", lambda train, stats: MO.train_logistic(train, stats)),
-    ("random_forest", lambda train, stats: MO.train_random_forest(train, stats)),
-    ("gradient_boosting", lambda train, stats: MO.train_gradient_boosting(train, stats)),
-    ("svm", lambda train, stats: MO.train_svm(train, stats)),
-    ("balanced_boosting", lambda train, stats: MO.train_balanced_boosting(train, stats)),
+    ("logistic_regression", lambda train, stats, rounds: MO.train_logistic(train, stats)),
+    ("random_forest", lambda train, stats, rounds: MO.train_random_forest(train, stats)),
+    ("gradient_boosting", lambda train, stats, rounds: MO.train_gradient_boosting(train, stats)),
+    ("svm", lambda train, stats, rounds: MO.train_svm(train, stats)),
+    ("balanced_boosting", lambda train, stats, rounds: MO.train_balanced_boosting(train, stats, rounds)),
 )
 
 
-def compare_churn_models(spark: SparkSession, root: str) -> DataFrame:
+def compare_churn_models(spark: SparkSession, root: str, rounds: int = 500) -> DataFrame:
     """Fit five classifiers on one split and rank them by test accuracy (earliest wins ties).
 
-    The best model is stored for later scoring.  Each fit is itself a
+    ``rounds`` are those of the balanced boosting.  The best model is stored for later scoring.  Each fit is itself a
     distributed job; the accuracies are a handful of numbers.
     """
     rows, stats = training_frame(spark, root)
@@ -141,7 +141,7 @@ def compare_churn_models(spark: SparkSession, root: str) -> DataFrame:
 
     def evaluate(item):
         position, (name, fit) = item
-        model = fit(train, stats)
+        model = fit(train, stats, rounds)
         acc = ME.accuracy(_test_predictions(model, rows)).first()["accuracy"]
         return (name, position, float(acc) if acc is not None else 0.0), model
 

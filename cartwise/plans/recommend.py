@@ -85,6 +85,18 @@ def recommend_for_baskets(spark: SparkSession, root: str, output_path: str | Non
     return spark.read.parquet(path)
 
 
+def recommendation_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per commodity, how often it is recommended for the rest of a basket that it was hidden from.
+
+    All baskets with two commodities or more take part, but for those the scores were learned from.
+    """
+    lines, prod = tables(spark, root, "purchase_lines", "products")
+    vocabulary, scores = stored_scores(spark, root)
+    learned = B.split_baskets(B.sample_baskets(lines)).where(F.col("split") == "train").select("basket_num")
+    unseen = basket_sets(lines, prod).join(learned, "basket_num", "left_anti")
+    return AS.hidden_item_hits(unseen, AS.rank_predictors(scores, vocabulary), "basket_num")
+
+
 def train_all_models(spark: SparkSession, root: str) -> DataFrame:
     """Retrain and store the churn forest, then the basket association models.
 

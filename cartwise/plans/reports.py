@@ -9,6 +9,7 @@ from cartwise.operators import reports as R
 from cartwise.operators import summaries as S
 from cartwise.plans.common import DEFAULT, tables, with_export
 from cartwise.plans.sqltext import HOUSEHOLDS_CLEAN, PRODUCTS_CLEAN, clean
+from cartwise.session import cut_lineage
 
 
 def demographic_engagement(spark: SparkSession, root: str, export_path: str | None = DEFAULT) -> DataFrame:
@@ -97,7 +98,7 @@ FROM r WHERE year IS NOT NULL AND week_num IS NOT NULL GROUP BY year, week_num""
 
 def weekly_department_spend(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Week x department spend grid for the first n departments seen, zero-filled."""
-    return S.weekly_department_spend(engagement_over_time(spark, root, export_path=None), n)
+    return S.weekly_department_spend(cut_lineage(engagement_over_time(spark, root, export_path=None)), n)
 
 
 WEEKLY_DEPARTMENT_SPEND_SQL = f"""
@@ -155,7 +156,7 @@ SEASONAL_TRENDS_SQL = SEASONAL_REPORT_SQL
 
 def seasonal_profile(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Weekly profile (weeks 1-52) of average spend for the first n commodities seen."""
-    return S.seasonal_profile(seasonal_trends(spark, root, export_path=None), n)
+    return S.seasonal_profile(cut_lineage(seasonal_trends(spark, root, export_path=None)), n)
 
 
 SEASONAL_PROFILE_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import features as FE
 from cartwise.operators import models as MO
 from cartwise.operators import retention as RE
-from cartwise.plans.churn import CHURN_FEATURES_SQL
+from cartwise.plans.churn import CHURN_FEATURES_SQL, stored_behavior
 from cartwise.plans.common import DEFAULT, tables
 from cartwise.plans.explore import ATTACH_COMMODITY_SQL
 from cartwise.plans.models import load_or_train
@@ -64,10 +64,9 @@ FROM b GROUP BY as_of"""
 
 def segment_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Households and their mean churn probability under the stored model, per retention segment."""
-    (lines,) = tables(spark, root, "purchase_lines")
     model, _ = load_or_train(spark, root)
-    windows = FE.activity_windows(lines)
-    scores = MO.churn_scores(model, FE.churn_features(lines, windows), ["hshd_num"])
-    return FE.rfm_segments(lines, windows).select("hshd_num", "segment").join(scores, "hshd_num") \
+    behavior, windows = stored_behavior(spark, root)
+    scores = MO.churn_scores(model, FE.labelled_features(behavior), ["hshd_num"])
+    return FE.rfm_segments(behavior, windows).select("hshd_num", "segment").join(scores, "hshd_num") \
         .groupBy("segment").agg(F.count(F.lit(1)).alias("households"),
                                 F.avg("churn_probability").alias("mean_probability"))

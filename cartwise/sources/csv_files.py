@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwise.functions.csvtext import DECIMAL_PATTERN
 from cartwise.functions.text import NULL_TOKENS, strip_column_names
 
+# Numbers may have an exponent, but no letter for their type, which Spark's own cast would accept.
+NUMBER_PATTERN = DECIMAL_PATTERN.removesuffix("$") + "([eE][+-]?[0-9]+)?$"
+
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header and inferred types; padded names and values are trimmed.
@@ -29,7 +33,7 @@ def _infer_types(df: DataFrame) -> dict[str, str]:
         col = F.col(f"`{c}`")
         checks += [F.bool_and(col.isNull() | col.rlike(r"^[+-]?[0-9]+$") & col.try_cast("bigint").isNotNull())
                    .alias(f"{c}\u0001int"),
-                   F.bool_and(col.isNull() | col.try_cast("double").isNotNull()).alias(f"{c}\u0001dbl"),
+                   F.bool_and(col.isNull() | col.rlike(NUMBER_PATTERN)).alias(f"{c}\u0001dbl"),
                    F.bool_and(col.isNull() | F.try_to_date(col, "yyyy-MM-dd").isNotNull()).alias(f"{c}\u0001date")]
     row = df.agg(*checks).first()
     out = {}

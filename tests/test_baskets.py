@@ -67,3 +67,9 @@ def test_frequent_sets_match_brute_force(spark, small_root):
         assert r.support == pytest.approx(expected[s] / n)
     expected_rules = sum(1 for s, c in expected.items() if len(s) > 1 for y in s if c / expected[s - {y}] >= 0.2)
     assert len(rules) == expected_rules
+
+
+def test_vocabulary_is_stored(spark, small_root, scratch_dir):
+    from cartwise.plans.baskets import commodity_vocabulary
+    rows = commodity_vocabulary(spark, small_root, f"{scratch_dir}/vocabulary").collect()
+    assert rows and sorted(rows) == sorted(spark.read.parquet(f"{scratch_dir}/vocabulary").collect())

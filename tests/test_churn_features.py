@@ -148,3 +148,30 @@ def test_window_activity_agrees_with_behavior(edge_lines):
                       if b.transactions_recent_30 > 0}
     assert mid == {h: (float(b.spend_mid_90), b.transactions_mid_90) for h, b in beh.items()
                    if b.transactions_mid_90 > 0}
+
+
+def test_payloads_are_one_whole_json_object(spark):
+    # Made-up payloads: the first three are sound.
+    payloads = ['{"spend_recent_30": 1}', ' {"spend_recent_30": "1", "x": {"y": [1]}}\n', '{"spend_recent_30": 1, "note": "}"}',
+                '{"spend_recent_30": 1} {"x": 2}', '{"spend_recent_30": 1}}', '{"spend_recent_30": 1},{"x": 2}', '[{"spend_recent_30": 1}]',
+                '{"spend_recent_30": 1', '{"spend_recent_30": 1} x', '1', '', None, '{"spend_recent_30": 1},', '{"a": 1}]{']
+    requests = spark.createDataFrame(list(enumerate(payloads)), "request_id long, payload string")
+    rows = {r.request_id: r for r in FE.whatif_features(requests).collect()}
+    assert [rows[k].valid for k in range(len(payloads))] == [True] * 3 + [False] * (len(payloads) - 3)
+    assert [rows[k].spend_recent_30 for k in range(4)] == [1.0, 1.0, 1.0, None]
+
+
+def test_scaler_is_stored(spark, small_root, scratch_dir):
+    from cartwise.operators.scaling import stats_from_frame
+    _, stats = P.scaled_split(spark, small_root)
+    P.standardize_features(spark, small_root, f"{scratch_dir}/scaler")
+    assert stats_from_frame(spark.read.parquet(f"{scratch_dir}/scaler")) == stats
+
+
+def test_segment_jobs_read_the_feed_once(spark, small_root, monkeypatch):
+    reads = []
+    monkeypatch.setattr(FE, "parse_purchase_date", lambda *a, whole=FE.parse_purchase_date: reads.append(a) or whole(*a))
+    for job in (P.household_rfm_segments, P.segment_churn_rates):
+        reads.clear()
+        plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+        assert len(reads) == 1 and "purchase_lines" not in plan

@@ -28,6 +28,53 @@ def test_models_beat_majority(spark, small_root, job):
     assert all(r.churn_prediction == int(r.churn_probability > 0.5) for r in rows)
 
 
+@pytest.mark.parametrize("job,options", [("train_churn_svm", {}), ("train_churn_balanced_boosting", {"rounds": 10})])
+def test_slower_models_beat_majority(spark, small_root, job, options):
+    rows = getattr(P, job)(spark, small_root, **options).collect()
+    acc, majority = _accuracy_and_majority(rows)
+    assert acc >= majority and all(0.0 <= r.churn_probability <= 1.0 for r in rows)
+
+
+def test_compared_models_are_ranked_and_the_winner_is_used(spark, small_root):
+    from cartwise.plans.explain import explain_best_model
+    rows = sorted(P.compare_churn_models(spark, small_root, rounds=10).collect(), key=lambda r: r.position)
+    assert [r.model for r in rows] == [name for name, _ in P.CANDIDATES]
+    first = max(rows, key=lambda r: (r.accuracy, -r.position))
+    assert [r.model for r in rows if r.best] == [first.model]
+    curves = explain_best_model(spark, small_root).collect()
+    assert {r.model for r in curves} == {first.model}
+    assert {r.feature for r in curves} == {"spend_recent_30", "spend_drop_pct"}
+
+
+def test_forest_learns_from_a_bounded_share_of_every_class(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("hshd_num"), (F.col("id") % 4 == 0).cast("int").alias("churn"))
+    counts = MO.class_counts(rows)
+    assert MO.training_sample(rows, counts, 20_000).count() == 20_000
+    kept = MO.class_counts(MO.training_sample(rows, counts, 4_000))
+    assert kept[0] == pytest.approx(3_000, rel=0.1) and kept[1] == pytest.approx(1_000, rel=0.1)
+
+
+def test_truncated_draws_do_not_pile_up_at_the_edges():
+    import numpy as np
+
+    from cartwise.operators.explain import truncated_normal
+    draws = truncated_normal(np.random.default_rng(1), 0.2, 1.0, 0.0, 1.0, 20_000)
+    assert draws.min() >= 0 and draws.max() <= 1 and len(np.unique(draws)) == 20_000
+    assert np.histogram(draws, 10, (0, 1))[0].min() > 1_000
+    assert truncated_normal(np.random.default_rng(1), 3.0, 0.0, 3.0, 3.0, 2).tolist() == [3.0, 3.0]
+
+
+def test_percentiles_of_many_columns_equal_numpy(spark):
+    import numpy as np
+
+    from cartwise.operators.positions import exact_percentiles_of
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(size=301), rng.integers(0, 3, 301).astype(float)
+    rows = [(i, float(x), None if i < 100 else float(y)) for i, (x, y) in enumerate(zip(a, b))]
+    found = exact_percentiles_of(spark.createDataFrame(rows, "id long, a double, b double"), ["a", "b"], "id", (0.25, 0.5, 0.75))
+    assert found["a"] == pytest.approx(np.percentile(a, [25, 50, 75])) and found["b"] == pytest.approx(np.percentile(b[100:], [25, 50, 75]))
+
+
 def test_stored_model_reloads_identically(spark, small_root):
     first = {r.hshd_num: r.churn_probability for r in P.train_churn_model(spark, small_root).collect()}
     again = {r.hshd_num: r.churn_probability for r in P.forest_test_predictions(spark, small_root).collect()}

@@ -71,3 +71,39 @@ def test_constant_target_gets_zero_importances(spark):
     encoded = spark.createDataFrame(rows, "basket_num bigint, membership array<int>")
     scores = AS.train_associations(encoded, ["X", "Y", "Z"], max_targets=None, trees=5)
     assert all(r.importance == 0.0 for r in scores.where("target = 'X'").collect())
+
+
+def test_hit_rate_equals_hiding_items_one_by_one(spark, scores, vocabulary):
+    import hashlib
+    import random
+    from collections import Counter
+
+    rnd, names = random.Random(5), ["BAKERY", "DAIRY", "DELI", "PET", "PRODUCE"]
+    baskets = [(k, sorted(rnd.sample(names, rnd.randint(0, 5)))) for k in range(60)]
+    ranked = AS.rank_predictors(scores, vocabulary).cache()
+    hidden, rest = {}, []
+    for number, items in baskets:
+        if len(items) > 1:
+            hidden[number] = min(items, key=lambda item: hashlib.md5(f"42:{number}:{item}".encode()).hexdigest())
+            rest.append((number, [item for item in items if item != hidden[number]]))
+    shown = spark.createDataFrame(rest, "basket_num bigint, items array<string>")
+    advised = {(r.basket_num, r.item) for r in AS.recommend(AS.array_items(shown, "basket_num", "items"), ranked, "basket_num").collect()}
+    expected = Counter(hidden.values())
+    hits = Counter(item for number, item in hidden.items() if (number, item) in advised)
+    got = AS.hidden_item_hits(spark.createDataFrame(baskets, "basket_num bigint, items array<string>"), ranked, "basket_num").collect()
+    assert {r.commodity: (r.baskets, r.hits, r.hit_rate) for r in got} == {c: (n, hits[c], hits[c] / n) for c, n in expected.items()}
+    assert 0 < sum(hits.values()) < len(hidden)
+
+
+def test_hit_rate_covers_every_basket_not_learned_from(spark, small_root):
+    from cartwise.operators import baskets as B
+    from cartwise.operators.mining import basket_sets
+    from cartwise.plans.common import tables
+    from cartwise.plans.recommend import recommendation_hit_rate
+
+    lines, products = tables(spark, small_root, "purchase_lines", "products")
+    learned = {r.basket_num for r in B.split_baskets(B.sample_baskets(lines)).where("split = 'train'").collect()}
+    larger = {r.basket_num for r in basket_sets(lines, products).where("size(items) > 1").collect()}
+    rows = recommendation_hit_rate(spark, small_root).collect()
+    assert sum(r.baskets for r in rows) == len(larger - learned)
+    assert all(0 <= r.hits <= r.baskets for r in rows)

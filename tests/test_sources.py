@@ -40,3 +40,21 @@ def test_positional_reader_fails_on_bad_record(spark, scratch_dir):
     bad = _write(scratch_dir, "q.csv", "PRODUCT_NUM,DEPARTMENT,COMMODITY\nx1,FOOD,DAIRY\n")
     with pytest.raises(Exception):
         read_csv_positional(spark, bad, schema)
+
+
+def test_codes_with_a_type_letter_stay_text(spark, scratch_dir):
+    with open(f"{scratch_dir}/codes.csv", "w") as file:
+        file.write("code,size,exponent,day,word\n10D,1,1e3,2020-01-02,NaN\n20F,2.5,-2E-1,2020-02-03,Infinity\n")
+    rows = read_csv_inferred(spark, f"{scratch_dir}/codes.csv").collect()
+    assert [(r.code, r.size, r.exponent, r.word) for r in rows] == [("10D", 1.0, 1000.0, "NaN"), ("20F", 2.5, -0.2, "Infinity")]
+
+
+def test_positional_reading_rejects_missing_and_surplus_fields(spark, scratch_dir):
+    schema = StructType.fromDDL("a int, b string")
+    for k, line in enumerate(["1,x", "1", "1,x,y", "z,x"]):
+        with open(f"{scratch_dir}/{k}.csv", "w") as file:
+            file.write(f"A,B\n{line}\n")
+    assert [tuple(r) for r in read_csv_positional(spark, f"{scratch_dir}/0.csv", schema).collect()] == [(1, "x")]
+    for k in (1, 2, 3):
+        with pytest.raises(Exception):
+            read_csv_positional(spark, f"{scratch_dir}/{k}.csv", schema)

@@ -133,3 +133,16 @@ def test_infer_schema(spark):
     got = {r.position: (r.column_name, r.inferred_type) for r in U.infer_upload_schema(files).collect()}
     assert got == {1: ("a", "bigint"), 2: ("b", "double"), 3: ("c", "string"), 4: ("d", "string"),
                    5: ("e", "string")}
+
+
+def test_no_value_is_lost_without_a_reject(spark):
+    # Made-up lines of a products and a transactions file.
+    products = ["PRODUCT_NUM,DEPARTMENT,COMMODITY", '1,"a"b,c', '2,"a,b",c', '3,"a ""b""",', '4,"a,b', '5,a "b" c,d', f'6,"{"long " * 5000}",d',
+                '7,"",""', '8,"a""b,c']
+    sales = ["BASKET_NUM,HSHD_NUM,PURCHASE_,PRODUCT_NUM,SPEND,UNITS,STORE_R,WEEK_NUM,YEAR"] + [
+        f"1,1,2020-01-01,1,{spend},1,EAST,1,2020" for spend in ("99999999999.9999", "999999999999999.5", "1.25", "-99999999999999", "1.5D")]
+    at = dt.datetime(2020, 1, 1)
+    files = spark.createDataFrame([(1, 1, "products", at, "\n".join(products)), (2, 1, "transactions", at, "\r\n".join(sales))],
+                                  "file_id long, batch_id long, kind string, uploaded_at timestamp, body string")
+    found = {(r.file_id, r.line_no): r.problem for r in U.upload_line_rejects(files).collect()}
+    assert found == {(1, 2): "bad_quotes", (1, 5): "bad_quotes", (1, 9): "bad_quotes", (2, 3): "bad_number", (2, 5): "bad_number", (2, 6): "bad_number"}
