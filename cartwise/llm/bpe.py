@@ -152,7 +152,15 @@ class Codec:
             for packed in batches:
                 yield pd.Series([codec.decode(p) for p in packed], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("token_ids binary, decoded string")
+        def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            codec = _codec(definition.value)
+            for texts in batches:
+                ids = [p for chunk in text_chunks(texts) for p in codec.encode(chunk)]
+                yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series([codec.decode(p) for p in ids], dtype=object)})
+
+        self._encode, self._decode, self._both = encode, decode, encode_and_decode
 
     def encode(self, text: Column) -> Column:
         """Token ids packed as little-endian unsigned 32-bit integers."""
@@ -162,6 +170,10 @@ class Codec:
         """The text of packed token ids."""
         return self._decode(packed_ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """Both in one pass, so that each task needs one Python worker: packed ``token_ids`` and their text ``decoded``."""
+        return self._both(text)
+
 
 def token_count(packed_ids: Column) -> Column:
     return (F.octet_length(packed_ids) / 4).cast("long")

@@ -31,11 +31,10 @@ def piece_model_file(folder: str | None = None) -> str:
 def encode_and_decode(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
     codec = bpe.Codec(spark, tokenizer or tokenizer_file())
-    encoded = bpe.encode_documents(_table(spark, root, "documents").select("doc_id", "text"), codec)
+    encoded = _table(spark, root, "documents").select("doc_id", codec.encode_and_decode(F.col("text")).alias("by"))
     return encoded.select(
-        "doc_id", bpe.token_count(F.col("token_ids")).alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"))
+        "doc_id", bpe.token_count(F.col("by.token_ids")).alias("n_tokens"),
+        F.sha2("by.token_ids", 256).alias("ids_sha256"), F.sha2("by.decoded", 256).alias("decoded_sha256"))
 
 
 def shared_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,8 @@ def test_encoding_reads_null_as_empty(spark, odd_docs):
     codec = bpe.Codec(spark, tokenizer_file())
     rows = bpe.encode_documents(odd_docs, codec).withColumn("back", codec.decode(F.col("token_ids"))).collect()
     assert all(r.back == (r.text or "") for r in rows) and len(rows) == 11
+    together = odd_docs.select(codec.encode_and_decode(F.col("text")).alias("by")).select("by.*").collect()
+    assert sorted(map(tuple, together)) == sorted((r.token_ids, r.back) for r in rows)
 
 
 @pytest.mark.parametrize("min_docs", [2, 10])
