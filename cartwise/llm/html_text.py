@@ -1,7 +1,7 @@
 """Main text of web pages from a graphical model over the page's element tree.
 
 Every block element is either content or not.  What an element looks like (its kind,
-the words in its class and id, the share of links) speaks for one or the other, and
+the words in its class and id, the share of links, text of its own, whether it lies in an element marked as the article) speaks for one or the other, and
 so does its parent's state: content mostly holds content.  Messages passed from the
 leaves up and from the root down give each element's exact probability, and text is
 kept where content is likelier.  The weights are fitted on labelled pages.
@@ -34,8 +34,9 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = set("script style noscript template textarea title iframe svg object select button".split())
 ENDED_BY_SIBLING = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}]
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)""",
-                   re.DOTALL)
+# A tag that is never closed ends where the next one begins.  Repetitions never give back, so broken markup takes linear time.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|(?=<)|\Z)"""
+                   r"|<[!?/][^>]*+(?:>|\Z)", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 # Kinds of elements told apart, and words in class, id and role that hint at their use.
@@ -44,19 +45,20 @@ KINDS = {k: i for i, group in enumerate([["article", "main"], ["nav", "menu"], [
                                          ["ul", "ol", "dl", "li", "dt", "dd"], ["h1", "h2", "h3", "h4", "h5", "h6"],
                                          ["table", "tbody", "thead", "tr", "td", "th"], ["div", "section"]])
          for k in group}
-GOOD_HINT = re.compile(r"article|main|content|post|entry|story|body|text|prose")
-BAD_HINT = re.compile(r"nav|menu|head|foot|side|banner|cookie|consent|notice|alert|promo|sponsor|\bads?\b|advert|"
-                      r"comment|reply|replies|discuss|share|social|related|recommend|breadcrumb|form|subscri|newsletter|"
-                      r"login|sign|search|pagination|pager|widget|popup|modal|copyright|toolbar|tags?\b")
+GOOD_HINT = re.compile(r"(?<![a-z])(?:article|main|content|post|entry|story|body|text|prose)(?![a-z])")
+BAD_HINT = re.compile(r"(?<![a-z])(?:nav(?:bar|igation)?|menus?|head(?:er)?|foot(?:er)?|side(?:bar)?|banners?|cookies?|consent|"
+                      r"notices?|alerts?|promos?|promotion|sponsor(?:ed|s)?|ads?|advert(?:s|isement|ising)?|comments?|reply|replies|"
+                      r"discussion|share|sharing|social|related|recommend(?:ed|ations)?|breadcrumbs?|forms?|subscri(?:be|ption)|"
+                      r"newsletter|login|signin|signup|search|pagination|pager|widgets?|popup|modal|copyright|toolbar|tags?)(?![a-z])")
 N_KINDS = 1 + max(KINDS.values()) + 1
-FEATURES = N_KINDS + 4
+FEATURES = N_KINDS + 7
 
 
 class Page:
     """The block elements of one page with their features, and its blocks of text."""
 
     def __init__(self, html: str | None):
-        self.parents, self.depths, self.looks, self.names = [-1], [0], [(N_KINDS - 1, 0, 0)], [""]
+        self.parents, self.depths, self.looks, self.names = [-1], [0], [(N_KINDS - 1, False, False, False)], [""]
         self.chars, self.linked, self.blocks = [0], [0], []
         self._read(html or "")
 
@@ -94,9 +96,7 @@ class Page:
                 elif tag not in VOID:
                     self._open(stack, tag, found[3])
                     links = 0
-        rest = html[at:]
-        cut = re.search(r"<[a-zA-Z/!?][^>]*\Z", rest)
-        parts.append(rest[:cut.start()] if cut else rest)
+        parts.append(html[at:])
         end_block()
 
     def _close(self, stack: list[int], tag: str) -> None:
@@ -110,7 +110,9 @@ class Page:
         if top == "p" or any(top in group and tag in group for group in ENDED_BY_SIBLING):
             stack.pop()
         words = " ".join("".join(m) for m in NAMED.findall(attributes)).lower() if "=" in attributes else ""
-        self.looks.append((KINDS.get(tag, N_KINDS - 1), bool(GOOD_HINT.search(words)), bool(BAD_HINT.search(words))))
+        kind, good, bad = KINDS.get(tag, N_KINDS - 1), bool(GOOD_HINT.search(words)), bool(BAD_HINT.search(words))
+        marked = kind == KINDS["article"] or good and not bad
+        self.looks.append((kind, good, bad, marked or self.looks[stack[-1]][3]))
         self.parents.append(stack[-1])
         self.depths.append(self.depths[stack[-1]] + 1)
         self.names.append(tag)
@@ -135,9 +137,13 @@ class Forest:
         chars, linked = (np.concatenate([getattr(p, k) for p in pages]) for k in ("chars", "linked"))
         self.features = np.zeros((len(parents), FEATURES))
         self.features[np.arange(len(parents)), looks[:, 0]] = 1
-        self.features[:, N_KINDS:N_KINDS + 2] = looks[:, 1:]
-        self.features[:, N_KINDS + 2] = linked > 0.5 * np.maximum(chars, 1)
-        self.features[:, N_KINDS + 3] = parents < 0
+        self.features[:, N_KINDS:N_KINDS + 3] = looks[:, 1:]
+        # On pages that mark their article, elements outside it.
+        marks = np.repeat(np.maximum.reduceat(looks[:, 3], self.starts[:-1]), counts)
+        self.features[:, N_KINDS + 3] = marks > looks[:, 3]
+        self.features[:, N_KINDS + 4] = linked > 0.5 * np.maximum(chars, 1)
+        self.features[:, N_KINDS + 5] = parents < 0
+        self.features[:, N_KINDS + 6] = chars > 0
 
     def marginals(self, weights: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of content for each element, and of the four states of each parent and child.

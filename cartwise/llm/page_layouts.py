@@ -12,13 +12,19 @@ from itertools import product
 
 WRAPPERS = [("<+article>", "</article>"), ("<+main>", "</main>"), ("<+main><+article>", "</article></main>"),
             ('<+div class="post-content">', "</div>"), ('<+div id="article-body">', "</div>"),
-            ('<-div id="page"><+section class="entry">', "</section></div>"), ('<+div class="story-text">', "</div>")]
+            ('<-div id="page"><+section class="entry">', "</section></div>"), ('<+div class="story-text">', "</div>"),
+            ("<+div><+div><+div>", "</div></div></div>"), ("<+section>", "</section>"), ("", "")]
+PLAIN = ("<+div><+div><+div>", "<+section>", "")
 BODIES = ["<+h1>A title</h1><+p>One short line.<+p>Another, longer paragraph of the article goes here.</p><+p>End.</p>",
-          "<+h1>A title</h1><+div><+p>Text in a plain division.</p><+ul><+li>first point<+li>second point</ul></div>",
+          "<+h1>A title</h1><+div><+div><+div>Text in plain divisions.</div><+div><+p>More.</p></div>"
+          "<+ul><+li>first point<+li>second point</ul></div></div>",
           "<+h2>Heading</h2><+p><a href=x>A linked sentence</a></p><+blockquote><+p>Quoted words.</p></blockquote>"
           "<+table><+tr><+td>cell</td></tr></table>",
           "<+header><+h1>Title of the article</h1></header><+p>Words.</p><-aside class=related><-p>See also</p></aside>"
-          "<+p>More words.</p>"]
+          "<+p>More words.</p>",
+          "Words that stand in no element of their own.<br>More of them.",
+          '<+h1 class="headline">A title</h1><+p>Words.</p><+h2 id="head-office">The office</h2><+p id="share-price">The price.</p>'
+          '<+div class="form-of-words"><+p class="side-note">A note.</p></div><+ul id="related-terms"><+li>A term</ul>']
 BEFORE = ["<-nav><-ul><-li><a href=a>Home</a></li><-li><a href=b>News</a></li></ul></nav><-div class=ad>Buy now.</div>",
           "<-header><-h1>Site name</h1><-p>The slogan of the site</p></header><-div class='cookie-notice'><-p>We use "
           "cookies.</p></div>",
@@ -35,7 +41,10 @@ AFTER = ["<-footer>&copy; the site, all rights reserved.</footer>",
 def labelled_pages() -> list[tuple[str, list[bool]]]:
     """Every combination as HTML, with the state of each element in page order."""
     pages = []
-    for (start, end), body, before, after in product(WRAPPERS, BODIES, BEFORE, AFTER):
-        marked = f"<-body>{before}{start}{body}{end}{after}</body>"
+    for k, ((start, end), body, before, after) in enumerate(product(WRAPPERS, BODIES, BEFORE, AFTER)):
+        # Where nothing marks the article, the page's body itself holds it.
+        marked = f"<{'+' if start in PLAIN else '-'}body>{before}{start}{body}{end}{after}</body>"
+        if start in PLAIN and k % 2:  # the tags of the page's body may be left out
+            marked = marked.removeprefix("<+body>").removesuffix("</body>")
         pages.append((re.sub(r"<[+-]", "<", marked), [sign == "+" for sign in re.findall(r"<([+-])", marked)]))
     return pages

@@ -293,3 +293,44 @@ def test_secret_scanner_learns_from_labelled_findings(spark):
     found = {r.doc_id: r.is_secret for r in scanner.scan(docs).collect()}
     assert found == {k: bool(k % 2) for k in range(1000, 1040)}
     assert os.path.isfile(tokenizer_file())
+
+
+@pytest.fixture(scope="module")
+def content_model():
+    return html_text.ContentModel.fit(labelled_pages())
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<html><body><p>Only a text here.</p></body></html>", "Only a text here."), ("<body>Plain text.</body>", "Plain text."),
+    ("Just text", "Just text"), ("<section>In a section</section>", "In a section"), ("<div><div><p>Deep</p></div></div>", "Deep"),
+    ("<body><nav><ul><li><a href=x>Home</a></li></ul></nav><p>Text.</p><footer>Imprint</footer></body>", "Text."),
+    ('<article><h1 class="headline">A</h1><h2 id="head-office">B</h2><p id="share-price">C</p><p>D</p></article>', "A\nB\nC\nD"),
+    ("<p title='a>b'>One</p><p class=\"x>Two</p>", "One\nTwo"), ("<p>a < b <a hre", "a < b")])
+def test_pages_without_a_marked_article_keep_their_text(content_model, page, text):
+    assert content_model.texts([page]) == [text]
+
+
+@pytest.mark.parametrize("broken", ["<p", '<a "', "<p '\"", "</", "<!", "<script", "<p>"])
+def test_broken_tags_take_linear_time(broken):
+    import time
+    started = time.process_time()
+    html_text.Page(broken * (100_000 // len(broken)))
+    assert time.process_time() - started < 2
+
+
+def test_messages_give_the_exact_marginals_of_a_small_tree():
+    from itertools import product
+    rng = np.random.default_rng(4)
+    forest = html_text.Forest([html_text.Page("<div>a<p class=ad>b</p><ul><li>c<li><a>d</a></ul></div><nav>e</nav>")])
+    weights, pairs = rng.normal(size=html_text.FEATURES), rng.normal(size=(2, 2))
+    own, size = forest.features @ weights, len(forest.parents)
+    total, content, joint = 0.0, np.zeros(size), np.zeros((size, 2, 2))
+    for states in product([0, 1], repeat=size):
+        links = [(k, states[parent], states[k]) for k, parent in enumerate(forest.parents) if parent >= 0]
+        weight = math.exp(own @ np.array(states) + sum(pairs[above, below] for _, above, below in links))
+        total += weight
+        content += weight * np.array(states)
+        for k, above, below in links:
+            joint[k, above, below] += weight
+    likely, both = forest.marginals(weights, pairs)
+    assert size == 7 and np.allclose(likely, content / total) and np.allclose(both, joint / total)
