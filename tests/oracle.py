@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("purchase_lines", "households", "products", "upload_files",
-          "churn_requests", "recommend_requests", "explain_requests")
+          "churn_requests", "recommend_requests", "explain_requests", "documents")
 
 
 def duckdb_rows(sql: str, root: str) -> list[tuple]:
