@@ -1,16 +1,19 @@
 """Finding benchmark passages in documents, edited copies included.
 
-Comparing by edit distance everywhere is far too slow, so a filter comes first.  An
-edit spoils only the few short runs of characters (grams) that it touches, and a copy
-keeps the others wherever its edits lie.  Documents are therefore read in blocks, and
-for every item the grams that it shares with a stretch of its own length are added
-up, rare ones weighing more.  How much a copy keeps at the edit limit is found by
-spoiling each item at random places; stretches that reach it are verified by their
-true edit distance.  The work grows with the text times the number of items.
+Comparing by edit distance everywhere is far too slow, so random walks come first.  A
+walk reads a text from some character on, writes down where it stands, and then steps
+ahead or stays, as a random bit for that character and that moment says.  Two walks
+that an edit has parted soon fall into step again, so what they write differs in few
+places: edits become differing positions.  Some positions of each walk, taken
+together, are its key.  Walks start at every character of the items and of the
+documents.  Equal keys vote for the window where a copy of the item would begin, and a
+window with votes from enough parts of the item is verified by true edit distance.
+How many are enough is found for every item by editing copies of it up to the limit,
+also in the least favourable way, evenly.  Documents only meet items that share keys.
 
 Items are measured in characters, so scripts without blanks are searched alike.  Case
 (A-Z) and the kind and length of white space do not count.  Items too short for the
-filter are searched for by parts: with fewer edits than parts, one part is intact.
+walks are searched for by parts: with fewer edits than parts, one part is intact.
 Every item that is not blank can be found, so a very short one is found in many texts.
 Null and blank items match nothing, and neither does a null or empty document.
 """
@@ -27,14 +30,21 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.batches import text_chunks
 
-GRAM = 4                 # characters of a gram
-GRAM_BITS = 16           # grams are known by hashes of so many bits
-HEAVIEST = 15            # weight of a gram at most, so that a block's sum fits in a byte
-BLOCK = 16               # characters that are added up together
-BLOCKS_AT_ONCE = 1 << 15
-TRIALS = 200             # random sets of edits that tell what a copy keeps
-LONGEST_ROW = 2_048      # stretches up to this length are verified side by side
-ROWS_AT_ONCE = 256
+WALKS = 2                # walks from each character, with random bits of their own
+STEPS = 14               # steps of a walk; every other one enters the key
+KEY_BITS = 20
+WEIGHT_BITS = 5
+HEAVIEST = (1 << WEIGHT_BITS) - 1
+WINDOW_BITS = 26
+COMMON = 6_000           # keys that make up more than one in so many are left out
+PART = 8                 # characters of an item that have one vote together
+WINDOW = 32              # beginnings of copies that are counted together
+CHARS_AT_ONCE = 1 << 17
+WALKS_AT_ONCE = 1 << 14  # few enough for the processor's cache
+TRIALS = 20              # edited copies of each kind that tell how many votes are enough
+FEWEST = 1               # votes that an item must be able to count on
+LONGEST_ROW = 1_024      # stretches up to this length are verified side by side
+ROWS_AT_ONCE = 1_024
 ITEMS_AT_ONCE = 1_000
 
 
@@ -108,79 +118,137 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """A hash of the gram that begins at each character, as far as there are whole ones."""
-    n = max(0, len(codes) - GRAM + 1)
-    found = np.zeros(n, np.uint32)
-    for k in range(GRAM):
-        found = found * np.uint32(0x01000193) + codes[k:k + n] * np.uint32(0x9E3779B1)
-    found ^= found >> np.uint32(15)
-    return found * np.uint32(0x85EBCA6B) >> np.uint32(32 - GRAM_BITS)
-
-
-def _kept(weights: np.ndarray, edits: int, missed: float) -> int:
-    """The weight of grams that all but a share ``missed`` of copies keep after ``edits`` random edits."""
-    size = len(weights) + GRAM - 1
-    order = np.random.default_rng(size).random((TRIALS, size)).argsort(axis=1)
-    before = np.zeros((TRIALS, size + 1), np.int32)
-    np.cumsum(order < edits, axis=1, out=before[:, 1:])
-    return int(np.quantile((before[:, GRAM:] == before[:, :-GRAM]) @ weights.astype(np.int64), missed))
+def _walk_keys(codes: np.ndarray) -> np.ndarray:
+    """The keys of the walks that start at each character, for one set of random bits after the other."""
+    return np.concatenate([_keys_of_walk(codes, walk) + np.uint32(walk << KEY_BITS) for walk in range(WALKS)])
+
+
+def _keys_of_walk(codes: np.ndarray, walk: int) -> np.ndarray:
+    padded = np.concatenate([codes, np.zeros(STEPS, np.uint32)])
+    found = [np.zeros(0, np.uint32)]
+    for begin in range(0, len(codes), WALKS_AT_ONCE):
+        # Bit t of a character's number tells whether a walk that stands on it goes ahead at step t.
+        chars = (padded[begin:begin + WALKS_AT_ONCE + STEPS] + np.uint32(walk << 24)) * np.uint32(0x9E3779B1)
+        for shift, factor in ((15, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            chars = (chars ^ chars >> np.uint32(shift)) * np.uint32(factor)
+        # From the last step to the first: what is written from here on, for walks at every place.
+        written = np.zeros(len(chars) + 1, np.uint32)
+        here, next_one = written[:-1], written[1:]
+        for step in reversed(range(STEPS)):
+            ahead = ((chars << np.uint32(31 - step)).view(np.int32) >> 31).view(np.uint32)
+            here ^= (here ^ next_one) & ahead
+            if step % 2 == 0:
+                here ^= chars
+                here *= np.uint32(0x01000193)
+                here ^= here >> np.uint32(15)
+        found.append((here * np.uint32(0x85EBCA6B) >> np.uint32(32 - KEY_BITS))[:len(codes) - begin][:WALKS_AT_ONCE])
+    return np.concatenate(found)
+
+
+def _edited(codes: np.ndarray, edits: int) -> Iterator[np.ndarray]:
+    """Copies with ``edits`` characters replaced, left out or doubled, spread evenly or at random."""
+    rng = np.random.default_rng(len(codes))
+    for trial in range(TRIALS):
+        even = (np.arange(edits) * len(codes) // max(1, edits) + trial) % len(codes)
+        for times in (0, 1, 2):
+            copy, repeats = codes.copy(), np.ones(len(codes), np.int64)
+            copy[even] = rng.choice(codes, edits) if times == 1 else copy[even]
+            repeats[even] = times
+            yield np.repeat(copy, repeats)
+        copy, repeats, places = codes.copy(), np.ones(len(codes), np.int64), rng.permutation(len(codes))[:edits]
+        copy[places] = rng.choice(codes, edits)
+        repeats[places] = rng.integers(0, 3, edits)
+        yield np.repeat(copy, repeats)
 
 
 class ItemIndex:
-    """The weighted grams of a block of benchmark items, and what copies keep of them."""
+    """The walks of a block of benchmark items, and how many votes a copy of each gets."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float, recall: float):
         plain = [(number, text) for number, body in items if (text := _plain(body))]
         self.ids, self.texts = [number for number, _ in plain], [text for _, text in plain]
         self.most = [int(max_edits * len(text) + 1e-9) for text in self.texts]
-        grams = [_grams(_codes(text)) for text in self.texts]
-        every = np.bincount(np.concatenate([np.zeros(0, np.uint32), *grams]), minlength=1 << GRAM_BITS)
-        weights, self.needed, self.filtered, self.by_parts = [], [], [], []
-        for k, own in enumerate(grams):
-            # How often a stretch of this length holds the gram by chance, going by the other items.
-            grams_here, place, n = np.unique(own, return_inverse=True, return_counts=True)
-            chance = (every[grams_here] - n + 0.5) / every.sum() * len(own)
-            weight = np.minimum(np.round(2 * np.log2(1 + 1 / chance)), HEAVIEST).astype(np.uint8)
-            needed = _kept(weight[place], self.most[k], 1 - recall) if len(own) else 0
-            if needed > 0:
-                self.filtered.append(k)
-                self.needed.append(needed)
-                weights.append((grams_here, weight))
-            else:
-                self.by_parts.append(k)
-        self.table = np.zeros((1 << GRAM_BITS, len(weights)), np.uint8)
-        for column, (grams_here, weight) in enumerate(weights):
-            self.table[grams_here, column] = weight
+        codes = [_codes(text) for text in self.texts]
+        self.longest = max(map(len, codes), default=0)
+        keys = np.concatenate([np.zeros(0, np.uint32), *map(_walk_keys, codes)])
+        places = np.concatenate([np.zeros(0, np.int64), *[np.tile(np.arange(len(own)), WALKS) for own in codes]])
+        owners = np.repeat(np.arange(len(codes)), [WALKS * len(own) for own in codes])
+        every = np.bincount(keys, minlength=WALKS << KEY_BITS)
+        order = np.argsort(keys, kind="stable")
+        order = order[every[keys[order]] <= max(4, len(keys) // WALKS // COMMON)]
+        # How often a window of text holds the key by chance, going by the other items.
+        chance = (every[keys[order]] - 0.5) / max(1, len(keys)) * WALKS * 2 * WINDOW
+        weights = np.clip(np.round(2 * np.log2(1 / chance)), 1, HEAVIEST).astype(np.int64)
+        # A vote is one number: item, window, part and walk, weight.  Only the window depends on the text.
+        parts = places[order] // PART * WALKS + (keys[order] >> KEY_BITS)
+        self.window_at = WEIGHT_BITS + int(self.longest // PART * WALKS + WALKS).bit_length()
+        self.votes = owners[order] << (self.window_at + WINDOW_BITS) | parts << WEIGHT_BITS | weights
+        self.places = places[order]
+        self.count = np.bincount(keys[order], minlength=WALKS << KEY_BITS).astype(np.int32)
+        self.known = self.count > 0
+        self.first = np.cumsum(self.count, dtype=np.int64) - self.count
+        self.needed = np.array([self._votes_of_copies(k, own, recall) for k, own in enumerate(codes)], np.int64)
+        self.by_parts = np.flatnonzero(self.needed < FEWEST).tolist()
+        self.needed[self.by_parts] = np.iinfo(np.int64).max
+
+    def _votes_of_copies(self, item: int, codes: np.ndarray, recall: float) -> int:
+        """The votes that a share ``recall`` of copies with the most edits get, whatever kind of edits they have."""
+        slot = 3 * len(codes) + WINDOW
+        text = np.zeros(slot * 4 * TRIALS, np.uint32)
+        for k, copy in enumerate(_edited(codes, self.most[item])):
+            # Copies begin anywhere in a window.
+            begin = slot * k + len(codes) + k // 4 * WINDOW // TRIALS
+            text[begin:begin + len(copy)] = copy
+        owners, windows, votes = self._votes(text)
+        own, most = owners == item, np.zeros(4 * TRIALS, np.int64)
+        trial = np.clip((windows[own] * WINDOW - self.longest) // slot, 0, 4 * TRIALS - 1)
+        np.maximum.at(most, trial, votes[own])
+        # With so few trials, only half of the misses allowed are planned for.
+        return int(np.quantile(most.reshape(TRIALS, 4), (1 - recall) / 2, axis=0, method="lower").min())
+
+    def _votes(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items, windows where copies would begin (counted from one longest item before the text) and their votes."""
+        keys = _walk_keys(codes)
+        at = np.flatnonzero(self.known[keys])
+        keys = keys[at]
+        times = self.count[keys]
+        ends = np.cumsum(times, dtype=np.int64)
+        entry = np.repeat(self.first[keys] - ends + times, times) + np.arange(len(times) and ends[-1])
+        window = (np.repeat(at % max(1, len(codes)) + self.longest, times) - self.places[entry]) // WINDOW
+        votes = np.sort(self.votes[entry] | window << self.window_at)
+        # Of the votes of a part and walk for a window, the heaviest counts.
+        votes = votes[np.diff(votes >> WEIGHT_BITS, append=-1) != 0]
+        found = votes >> self.window_at
+        begins = np.flatnonzero(np.diff(found, prepend=-1))
+        sums = np.append(0, np.cumsum(votes & HEAVIEST))
+        total, found = np.diff(sums[np.append(begins, len(votes))]), found[begins]
+        # A copy may begin near the end of a window, so the next one counts too.
+        both = total.copy()
+        both[:-1] += np.where(np.diff(found) == 1, total[1:], 0)
+        return found >> WINDOW_BITS, found & ((1 << WINDOW_BITS) - 1), both
 
     def _stretches(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Items and the stretches of ``codes`` that share enough with them: item, first and last character."""
-        if not self.filtered:
+        """Items and the stretches of ``codes`` that may hold copies of them: item, first and last character."""
+        if len(self.by_parts) == len(self.texts):
             return
-        grams = _grams(np.concatenate([codes, np.zeros(BLOCK + GRAM, np.uint32)]))
-        grams = grams[:len(grams) // BLOCK * BLOCK].reshape(-1, BLOCK)
-        spans = [len(self.texts[k]) // BLOCK + 2 for k in self.filtered]
-        step = max(1, (1 << 20) // self.table.shape[1] // BLOCK)
-        for begin in range(0, len(grams), BLOCKS_AT_ONCE):
-            part = grams[begin:begin + BLOCKS_AT_ONCE + max(spans)]
-            sums = np.ascontiguousarray(np.concatenate([self.table[part[k:k + step]].sum(axis=1, dtype=np.uint8)
-                                                        for k in range(0, len(part), step)]).T)
-            for item, needed, span, own in zip(self.filtered, self.needed, spans, sums):
-                total = np.zeros(len(own) + span + 1, np.int32)
-                np.cumsum(own, dtype=np.int32, out=total[1:len(own) + 1])
-                total[len(own) + 1:] = total[len(own)]
-                enough = np.zeros(len(own) + 3, bool)
-                enough[1:-1] = total[span:] - total[:-span] >= needed
-                edges = np.flatnonzero(enough[1:] != enough[:-1])
-                spare = self.most[item] + GRAM
+        overlap = 2 * self.longest + 2 * WINDOW
+        step = max(CHARS_AT_ONCE, overlap)
+        for begin in range(0, len(codes), step):
+            items, windows, votes = self._votes(codes[begin:begin + step + overlap])
+            enough = votes >= self.needed[items]
+            items, windows = items[enough], windows[enough]
+            cuts = np.flatnonzero((np.diff(items, prepend=-1) != 0) | (np.diff(windows, prepend=-1) > 1))
+            for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(items)]):
+                item = int(items[a])
+                # Edits shift the places of later characters, and with them the window they vote for.
+                spare, copy = self.most[item], len(self.texts[item]) + self.most[item]
+                start = begin - self.longest + int(windows[a]) * WINDOW - spare
+                end = begin - self.longest + (int(windows[b - 1]) + 2) * WINDOW + spare + copy
                 # Long stretches are cut into parts that overlap by the longest copy.
-                copy = len(self.texts[item]) + self.most[item]
-                for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                    start, end = (begin + first) * BLOCK - spare, (begin + last + span - 1) * BLOCK + spare
-                    while end - start > 4 * copy:
-                        yield item, start, start + 3 * copy
-                        start += 2 * copy
-                    yield item, start, end
+                while end - start > 4 * copy:
+                    yield item, start, start + 3 * copy
+                    start += 2 * copy
+                yield item, start, end
 
     def matches(self, texts: list[str | None]) -> list[list[dict]]:
         """The items found in each text."""

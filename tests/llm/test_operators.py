@@ -231,6 +231,19 @@ def test_copies_with_scattered_typos_are_found(share):
     assert sum(k in [x["item_id"] for x in row] for k, row in enumerate(index.matches(texts))) >= 90
 
 
+@pytest.mark.parametrize("apart", [5, 6])
+@pytest.mark.parametrize("change", ["#", "", "#{}"])
+def test_copies_with_evenly_spread_edits_are_found(apart, change):
+    # Made-up errors: every fifth or sixth character replaced, left out, or with another before it.
+    items = [(k, some_text(500 + k, 15 + k % 40)) for k in range(100)]
+    index = decontamination.ItemIndex(items, 0.2, 0.9)
+    copies = ["".join(change.format(c) if k % apart == apart - 1 else c for k, c in enumerate(text)) for _, text in items]
+    # Where a blank is left out beside another edit, more than a fifth may have changed.
+    within = [k for k, text in items if decontamination.fewest_edits(text, " ".join(copies[k].split())) <= 0.2 * len(text)]
+    found = index.matches([f"{some_text(k, 80)} {copies[k]} {some_text(k + 50, 30)}" for k in within])
+    assert len(within) >= 50 and sum(k in [x["item_id"] for x in row] for k, row in zip(within, found)) >= 0.9 * len(within)
+
+
 def test_items_of_few_or_unspaced_words_are_found():
     # Made-up sentences.
     items = [(1, "窓の外では静かな川が石の橋の下を流れ、古い時計が七時を知らせた。"), (2, "red red red red red red blue blue"), (3, "Quixotry"),
