@@ -176,6 +176,8 @@ class ItemIndex:
         every = np.bincount(keys, minlength=WALKS << KEY_BITS)
         order = np.argsort(keys, kind="stable")
         order = order[every[keys[order]] <= max(4, len(keys) // WALKS // COMMON)]
+        # What follows an item in a document is unknown, so walks that may leave the item say nothing.
+        order = order[places[order] + STEPS <= np.array([len(own) for own in codes], np.int64)[owners[order]]]
         # How often a window of text holds the key by chance, going by the other items.
         chance = (every[keys[order]] - 0.5) / max(1, len(keys)) * WALKS * 2 * WINDOW
         weights = np.clip(np.round(2 * np.log2(1 / chance)), 1, HEAVIEST).astype(np.int64)

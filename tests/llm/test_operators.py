@@ -253,6 +253,11 @@ def test_items_of_few_or_unspaced_words_are_found():
     assert [[(x["item_id"], x["edits"]) for x in row] for row in found] == [[(1, 0), (6, 0)], [(1, 2), (6, 0)], [(2, 0)], [(3, 1)], [], []]
 
 
+def test_an_item_that_repeats_one_character_is_found():
+    found = decontamination.ItemIndex([(1, "x" * 300), (2, "word " * 60)], 0.2, 0.9).matches(["x" * 400, "word " * 70, ""])
+    assert [[x["item_id"] for x in row] for row in found] == [[1], [2], []]
+
+
 def test_edits_side_by_side_equal_edits_one_by_one():
     pairs = [(some_text(k, 1 + k % 30), some_text(k + k % 3, k % 50)) for k in range(80)]
     each = decontamination.fewest_edits_each([a for a, _ in pairs], [b for _, b in pairs])
