@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_COMPLETE"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
@@ -25,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 def completed_versions(spark: SparkSession, store: str) -> list[str]:
     """Names of the completed versions in ascending order."""
-    fs, root = _fs(spark, store)
+    fs, root = file_system(spark, store)
     if not fs.exists(root):
         return []
     out = []
@@ -51,7 +51,7 @@ def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame],
     base = f"{store.rstrip('/')}/{name}"
     for table, df in tables.items():
         df.write.mode("overwrite").parquet(f"{base}/{table}")
-    fs, _ = _fs(spark, base)
+    fs, _ = file_system(spark, base)
     stream = fs.create(spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{MARKER}"), True)
     stream.write(bytearray(meta.encode("utf-8")))
     stream.close()
@@ -59,7 +59,7 @@ def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame],
 
 
 def read_marker(spark: SparkSession, store: str, version: str) -> str:
-    fs, path = _fs(spark, f"{store.rstrip('/')}/{version}/{MARKER}")
+    fs, path = file_system(spark, f"{store.rstrip('/')}/{version}/{MARKER}")
     stream = fs.open(path)
     try:
         buf = spark._jvm.java.io.ByteArrayOutputStream()
@@ -79,5 +79,5 @@ def read_current(spark: SparkSession, store: str, table: str) -> DataFrame | Non
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))

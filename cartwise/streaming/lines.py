@@ -61,9 +61,9 @@ def with_first_baskets(lines: DataFrame, keys: list[str], measures: list[str]) -
         .unionByName(firsts, allowMissingColumns=True)
 
 
-def _run_totals(totals: DataFrame, table: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Write the keys that each micro-batch changes, with their new totals."""
-    return _run(totals, lambda batch, batch_id: sinks.write_batch(batch, table, batch_id), checkpoint, name, "update")
+def _run_totals(totals: DataFrame, keys: list[str], table: str, checkpoint: str, name: str) -> StreamingQuery:
+    """Merge the keys that each micro-batch changes, with their new totals, into the result table."""
+    return _run(totals, lambda batch, batch_id: sinks.write_changes(batch, table, batch_id, *keys), checkpoint, name, "update")
 
 
 def weekly_spend_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
@@ -76,7 +76,7 @@ def weekly_spend_stream(spark: SparkSession, landing: str, schema, out_dir: str,
     totals = with_first_baskets(lines, ["year", "week_num"], ["spend", "units"]).groupBy("year", "week_num").agg(
         F.sum("spend").cast("decimal(25,4)").alias("total_spend"), F.sum("units").alias("total_units"),
         F.sum("line").alias("lines"), F.sum("basket").alias("baskets"))
-    return _run_totals(totals, f"{out_dir}/totals", checkpoint, "weekly_spend")
+    return _run_totals(totals, ["year", "week_num"], f"{out_dir}/totals", checkpoint, "weekly_spend")
 
 
 def household_activity_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
@@ -91,4 +91,4 @@ def household_activity_stream(spark: SparkSession, landing: str, schema, out_dir
         F.sum("spend").cast("decimal(25,4)").alias("spend_lifetime"), F.sum("basket").alias("transactions_lifetime"),
         F.sum("line").alias("lines"), F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"))
-    return _run_totals(activity, f"{out_dir}/households", checkpoint, "household_activity")
+    return _run_totals(activity, ["hshd_num"], f"{out_dir}/households", checkpoint, "household_activity")

@@ -12,6 +12,9 @@ from cartwise.operators.models import score_whatif
 from cartwise.sources import uploads as U
 from cartwise.streaming import sinks
 
+# Folders that uploaded files are dealt to.
+BUCKETS = 64
+
 
 def _stream(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
@@ -48,19 +51,27 @@ def upload_batches_stream(spark: SparkSession, landing: str, schema, out_dir: st
                           checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Collect uploaded files as they arrive and load each batch once all its files are valid.
 
-    Only the batches that a micro-batch adds files to are checked again.  Their outcomes go
+    Only the batches that a micro-batch adds files to are checked again.  Collected files lie
+    in ``BUCKETS`` folders by batch, and only the folders of those batches are read.  Outcomes go
     to ``<out>/outcomes`` (see :func:`cartwise.streaming.sinks.read_newest`), and the newest
     accepted batch replaces the stored tables unless it is the one already loaded.
     """
     files_table, outcomes_table = f"{out_dir}/files", f"{out_dir}/outcomes"
 
+    def bucket(upload):
+        return F.pmod(F.xxhash64(upload), F.lit(BUCKETS)).cast("int")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, files_table, batch_id)
-        files = sinks.read_batches(spark, files_table)
-        touched = batch.select("batch_id").distinct()
-        sinks.write_batch(U.batch_outcomes(files.join(touched, "batch_id", "left_semi")), outcomes_table, batch_id)
+        arrived = batch.withColumn("bucket", bucket("batch_id"))
+        sinks.write_batch(arrived, files_table, batch_id, "bucket")
+        files = sinks.read_batches(spark, files_table, arrived.schema)
+        touched = arrived.select("bucket", "batch_id").distinct()
+        folders = [row["bucket"] for row in touched.select("bucket").distinct().collect()]
+        again = files.where(F.col("bucket").isin(folders)).join(touched, ["bucket", "batch_id"], "left_semi")
+        sinks.write_changes(U.batch_outcomes(again), outcomes_table, batch_id, "batch_id")
         best = U.newest_accepted(sinks.read_newest(spark, outcomes_table, "batch_id"))
         if best is not None:
-            U.load_batch(spark, files, best["batch_id"], store_path)
+            own = bucket(F.lit(best["batch_id"]).cast(arrived.schema["batch_id"].dataType))
+            U.load_batch(spark, files.where(F.col("bucket") == own), best["batch_id"], store_path)
 
     return _run(_stream(spark, landing, schema, max_files), handle, checkpoint, "upload_batches")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from cartwise.session import RECOMMENDED_CONF
 from cartwise.streaming import lines as L
+from cartwise.streaming import sinks
 from cartwise.streaming.sinks import read_newest
 
 SCHEMA = ("basket_num bigint, hshd_num bigint, purchase_raw string, product_num bigint, spend decimal(15,4), "
@@ -49,3 +51,22 @@ def test_totals_survive_a_restart(spark, scratch_dir, disk_state):
     homes = read_newest(spark, f"{scratch_dir}/b/households", "hshd_num").orderBy("hshd_num").collect()
     assert [tuple(r) for r in homes] == [
         (7, Decimal("6.5"), 2, 4, dt.date(2020, 1, 5), dt.date(2020, 2, 1)), (8, Decimal("2"), 1, 1, None, None)]
+
+
+def test_result_table_is_read_from_its_last_whole_version(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 3)
+    table, expected = f"{scratch_dir}/totals", {}
+
+    def write(batch_id):
+        changed = {batch_id % 4: batch_id, 100 + batch_id: -batch_id}
+        expected.update(changed)
+        sinks.write_changes(spark.createDataFrame(list(changed.items()), "k int, total int"), table, batch_id, "k")
+
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 6, 7):  # two batches are repeated, as after a failure
+        write(batch_id)
+        assert {r.k: r.total for r in read_newest(spark, table, "k").collect()} == expected
+    read = read_newest(spark, table, "k").inputFiles()
+    assert read and all("since=6" in name for name in read)
+    # A whole version that is still being written does not count.
+    os.makedirs(f"{table}/since=9/micro_batch=9")
+    assert {r.k: r.total for r in read_newest(spark, table, "k").collect()} == expected
