@@ -32,8 +32,10 @@ from cartwise.llm.storage import stored
 MIN_CHARS = 12
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_\-]{{{MIN_CHARS},}}+={{0,2}}")
 NAMES = re.compile(r"passw|passphrase|pwd|secret|token|key", re.IGNORECASE)
-# The value after such a name: all between quotes, or all up to white space.
-ASSIGNED = re.compile(r"""[\w\-]*["']?\s*(?::=|=>|=|:)\s*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"'][^\s]*))""")
+# What stands between such a name and its value, the rest of a longer name included.
+GIVES = re.compile(r"""[\w\-]{0,64}+["']?\s*+(?::=|=>|=|:)\s*+""")
+# The value: all between quotes, or all up to white space.
+VALUE = re.compile(r""""((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|([^\s"'][^\s]*+)""")
 WORD = re.compile(r"[^\W\d_]+")
 NEIGHBOUR_SLOTS = 48
 CONTEXT_CHARS = 40
@@ -82,8 +84,10 @@ class Describer:
     def findings(self, text: str | None) -> list[tuple]:
         text, spans = text or "", []
         for name in NAMES.finditer(text):
-            match = ASSIGNED.match(text, name.end())
-            if match and (not spans or match.start(match.lastindex) >= spans[-1][1]):
+            gives = GIVES.match(text, name.end())
+            # Names within a value say nothing, unless what they are given lies behind it.
+            match = VALUE.match(text, gives.end()) if gives and (not spans or gives.end() >= spans[-1][1]) else None
+            if match:
                 start, end = match.span(match.lastindex)
                 if match.lastindex == 3:
                     # Marks that end a clause or a call belong to the text around the value.
@@ -101,10 +105,10 @@ class Describer:
 
 
 def common_words(docs: DataFrame, text: str = "text", words: int = 5_000) -> list[str]:
-    """The most frequent words of four letters or more over all texts, from a mergeable sketch."""
+    """The most frequent words of 4 to 20 letters over all texts; of equally frequent ones, the first in order."""
     every = docs.select(F.explode(F.split(F.lower(text), " ")).alias("word")).where(F.length("word").between(4, 20))
-    top = every.agg(F.expr(f"approx_top_k(word, {words}, {20 * words})").alias("top")).first()["top"]
-    return [row["item"] for row in top or [] if row["item"].isalpha()]
+    counts = every.groupBy("word").count().where(~F.col("word").rlike(r"[^\p{L}]"))
+    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
 class SecretScanner:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -301,6 +302,20 @@ def test_assigned_values_and_long_runs_are_candidates():
     assert {t: [t[start:end] for start, end, *_ in describer.findings(t)] for t in texts} == texts
 
 
+def test_long_runs_of_names_take_little_time():
+    describer = secrets.Describer(WORDS)
+    begin = time.monotonic()
+    for made_up in ("key", "key=", "key: ", "key='", 'key="\\"', "token-", "key \n"):
+        describer.findings(made_up * (200_000 // len(made_up)))
+    assert time.monotonic() - begin < 20
+
+
+def test_common_words_are_counted_over_all_texts(spark):
+    docs = spark.createDataFrame([("River stone river",), ("stone river a1b2c3 the été",), (None,), ("",), ("birch apple",)], "text string")
+    assert secrets.common_words(docs, words=3) == ["river", "stone", "apple"]
+    assert secrets.common_words(docs.limit(0)) == []
+
+
 def test_secret_scanner_learns_from_labelled_findings(spark):
     # Made-up values in made-up sentences; none of them opens anything.
     def row(k):
