@@ -68,24 +68,36 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
-def fewest_edits_each(items: list[str], texts: list[str]) -> np.ndarray:
-    """``fewest_edits`` of each item and the text beside it, all pairs side by side in 64-bit words."""
-    words = -(-max(map(len, items)) // 64)
-    equal = np.zeros((max(map(len, texts)), words, len(items)), np.uint64)
+def letter_places(item: str) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of ``item`` and the places of each as bits of 64-bit words; the last row is for all others.
+
+    Items end at the highest bit.  The bits below them match everything, which costs no edits.
+    """
+    words = -(-len(item) // 64)
+    free = 64 * words - len(item)
+    chars, place = np.unique(_codes(item), return_inverse=True)
+    bits = np.zeros((len(chars) + 1, 64 * words), np.uint8)
+    bits[:, :free] = 1
+    bits[place, free + np.arange(len(item))] = 1
+    return chars, np.packbits(bits, axis=1, bitorder="little").view("<u8")
+
+
+def fewest_edits_each(items: list[str], texts: list[str],
+                      letters: list[tuple[np.ndarray, np.ndarray]] | None = None) -> np.ndarray:
+    """``fewest_edits`` of each item and the text beside it, all pairs side by side.
+
+    ``letters`` holds the ``letter_places`` of each item, if they are known already.
+    """
+    letters = letters or [letter_places(item) for item in items]
+    words = max(masks.shape[1] for _, masks in letters)
+    equal = np.full((max(map(len, texts)), words, len(items)), np.iinfo(np.uint64).max, np.uint64)
     up = np.zeros((words, len(items)), np.uint64)
-    for k, (item, text) in enumerate(zip(items, texts)):
-        # Items end at the highest bit.  The bits below them match everything, which costs no edits.
-        free = 64 * words - len(item)
-        chars, place = np.unique(_codes(item), return_inverse=True)
-        bits = np.zeros((len(chars) + 1, 64 * words), np.uint8)
-        bits[:, :free] = 1
-        bits[place, free + np.arange(len(item))] = 1
-        masks = np.packbits(bits, axis=1, bitorder="little").view("<u8")
-        own = _codes(text)
-        at = np.minimum(np.searchsorted(chars, own), len(chars) - 1)
-        equal[:len(own), :, k] = masks[np.where(chars[at] == own, at, len(chars))]
-        equal[len(own):, :, k] = masks[-1]
-        up[:, k] = ~masks[-1]
+    for k, (text, (chars, masks)) in enumerate(zip(texts, letters)):
+        own, first = _codes(text), words - masks.shape[1]
+        at = np.minimum(chars.searchsorted(own), len(chars) - 1)
+        equal[:len(own), first:, k] = masks[np.where(chars[at] == own, at, len(chars))]
+        equal[len(own):, first:, k] = masks[-1]
+        up[first:, k] = ~masks[-1]
     down, one, top = np.zeros_like(up), np.uint64(1), np.uint64(63)
     edits = np.array([len(item) for item in items])
     best = edits.copy()
@@ -168,6 +180,7 @@ class ItemIndex:
         plain = [(number, text) for number, body in items if (text := _plain(body))]
         self.ids, self.texts = [number for number, _ in plain], [text for _, text in plain]
         self.most = [int(max_edits * len(text) + 1e-9) for text in self.texts]
+        self.letters = [letter_places(text) if len(text) <= LONGEST_ROW else None for text in self.texts]
         codes = [_codes(text) for text in self.texts]
         self.longest = max(map(len, codes), default=0)
         keys = np.concatenate([np.zeros(0, np.uint32), *map(_walk_keys, codes)])
@@ -275,11 +288,12 @@ class ItemIndex:
                 else:
                     short.append((doc, item, stretch))
                 doc += 1
-        short.sort(key=lambda row: (len(self.texts[row[1]]), len(row[2])))
+        # Rows that are searched together should need the same number of words and steps.
+        short.sort(key=lambda row: (-(-len(self.texts[row[1]]) // 64), len(row[2])))
         for k in range(0, len(short), ROWS_AT_ONCE):
             rows = short[k:k + ROWS_AT_ONCE]
-            for (doc, item, _), edits in zip(rows, fewest_edits_each([self.texts[i] for _, i, _ in rows],
-                                                                     [text for _, _, text in rows]).tolist()):
+            for (doc, item, _), edits in zip(rows, fewest_edits_each([self.texts[i] for _, i, _ in rows], [text for _, _, text in rows],
+                                                                     [self.letters[i] for _, i, _ in rows]).tolist()):
                 note(doc, item, edits)
         for item in self.by_parts:
             whole, parts = self.texts[item], self.most[item] + 1
