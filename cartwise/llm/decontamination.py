@@ -41,7 +41,7 @@ PART = 8                 # characters of an item that have one vote together
 WINDOW = 32              # beginnings of copies that are counted together
 CHARS_AT_ONCE = 1 << 17
 WALKS_AT_ONCE = 1 << 14  # few enough for the processor's cache
-TRIALS = 20              # edited copies of each kind that tell how many votes are enough
+TRIALS = 60              # edited copies of each kind that tell how many votes are enough
 FEWEST = 1               # votes that an item must be able to count on
 LONGEST_ROW = 1_024      # stretches up to this length are verified side by side
 ROWS_AT_ONCE = 1_024
@@ -218,8 +218,8 @@ class ItemIndex:
         own, most = owners == item, np.zeros(4 * TRIALS, np.int64)
         trial = np.clip((windows[own] * WINDOW - self.longest) // slot, 0, 4 * TRIALS - 1)
         np.maximum.at(most, trial, votes[own])
-        # With so few trials, only half of the misses allowed are planned for.
-        return int(np.quantile(most.reshape(TRIALS, 4), (1 - recall) / 2, axis=0, method="lower").min())
+        # Trials vary, so only three quarters of the misses allowed are planned for.
+        return int(np.quantile(most.reshape(TRIALS, 4), 0.75 * (1 - recall), axis=0, method="lower").min())
 
     def _votes(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Items, windows where copies would begin (counted from one longest item before the text) and their votes."""
@@ -255,10 +255,11 @@ class ItemIndex:
             cuts = np.flatnonzero((np.diff(items, prepend=-1) != 0) | (np.diff(windows, prepend=-1) > 1))
             for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(items)]):
                 item = int(items[a])
-                # Edits shift the places of later characters, and with them the window they vote for.
+                # Edits shift the places of later characters, and with them the window they vote for.  From any
+                # voter on, too, a copy is longer by its edits at most.
                 spare, copy = self.most[item], len(self.texts[item]) + self.most[item]
                 start = begin - self.longest + int(windows[a]) * WINDOW - spare
-                end = begin - self.longest + (int(windows[b - 1]) + 2) * WINDOW + spare + copy
+                end = begin - self.longest + (int(windows[b - 1]) + 2) * WINDOW + copy
                 # Long stretches are cut into parts that overlap by the longest copy.
                 while end - start > 4 * copy:
                     yield item, start, start + 3 * copy
