@@ -29,7 +29,9 @@ from cartwise.llm.storage import stored
 
 COPIES = 4             # posting lists that a boundary vector may enter
 COPY_RATIO = 1.05      # and how much farther than the closest they may lie
-NEIGHBOURS = 24        # links of each centroid in the graph
+NEIGHBOURS = 24        # links of each centroid in the graph to its closest ones
+FAR_LINKS = 6          # and to any others
+LEAST_WALK = 12        # centroids that every search goes on for, lest it ends in the wrong region
 BLOCK_ROWS = 8_192     # rows of a posting list searched by one task at a time
 
 
@@ -76,33 +78,43 @@ class CentroidGraph:
             distance = _distances(centres[k:k + 1024], centres)
             links.append(np.argsort(distance, axis=1, kind="stable")[:, 1:NEIGHBOURS + 1])
         near = np.concatenate(links)
-        # A ring keeps the graph in one piece, whatever the closest neighbours are.
+        # A ring keeps the graph in one piece, and far links lead out of groups that only know themselves.
         ring = (np.arange(len(centres)) + 1) % len(centres)
-        self.links = np.column_stack([near, ring, np.roll(np.arange(len(centres)), 1)])
+        far = np.random.default_rng(len(centres)).integers(0, len(centres), (len(centres), FAR_LINKS))
+        self.links = np.column_stack([near, far, ring, np.roll(np.arange(len(centres)), 1)])
 
     def closest(self, rows: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``wanted`` closest centroids to each row found by best-first search, and their distances."""
+        order, distance = self.within(rows, 0.0, wanted)
+        return order[:, :wanted], distance[:, :wanted]
+
+    def within(self, rows: np.ndarray, ratio: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Centroids up to ``ratio`` times as far from each row as its closest one, and the ``least`` closest anyway.
+
+        All centroids are returned, nearest first, with their distances.  The search ends
+        beyond the wanted ones; those it never measured come last, infinitely far away.
+        """
         n, lists = len(rows), len(self.centres)
-        wanted = min(wanted, lists)
+        wanted = min(max(least, LEAST_WALK), lists)
         every = np.arange(n)
         distance = np.full((n, lists), np.inf)
         expanded = np.zeros((n, lists), bool)
-        entry = np.linspace(0, lists - 1, min(lists, 8)).astype(int)
+        entry = np.linspace(0, lists - 1, min(lists, 8 + math.isqrt(lists))).astype(int)
         distance[:, entry] = _distances(rows, self.centres[entry])
         active = every
         while len(active):
             known = distance[active]
-            bound = np.partition(known, wanted - 1, axis=1)[:, wanted - 1]
+            bound = np.maximum(np.partition(known, wanted - 1, axis=1)[:, wanted - 1], ratio * known.min(axis=1))
             waiting = np.where(expanded[active], np.inf, known)
             best = waiting.argmin(axis=1)
-            least = waiting[np.arange(len(active)), best]
-            going = np.isfinite(least) & (least <= bound)
+            nearest = waiting[np.arange(len(active)), best]
+            going = np.isfinite(nearest) & (nearest <= bound)
             active, best = active[going], best[going]
             expanded[active, best] = True
             next_ = self.links[best]
             offsets = self.centres[next_] - rows[active][:, None, :]
             distance[active[:, None], next_] = np.sqrt((offsets ** 2).sum(axis=2))
-        order = np.argsort(distance, axis=1, kind="stable")[:, :wanted]
+        order = np.argsort(distance, axis=1, kind="stable")
         return order, distance[every[:, None], order]
 
 
@@ -204,7 +216,9 @@ class Index:
     def search(self, queries: DataFrame) -> DataFrame:
         """The ``k`` nearest of each row of ``queries`` (``vec_id``, ``vector``), its own id left out."""
         asked = stored(queries.groupBy("vector").agg(F.min("vec_id").alias("query")), "queries")
-        graph, sizes, blocks, ratio, k, lists = self.graph, self.sizes, self.blocks, self.ratio, self.k, self.lists
+        graph, sizes, blocks, ratio, k = self.graph, self.sizes, self.blocks, self.ratio, self.k
+        # So many lists hold more than k vectors, whichever they are.
+        enough = int(np.searchsorted(np.cumsum(np.sort(sizes)), k, "right")) + 1
 
         def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -212,7 +226,7 @@ class Index:
                     part = batch.iloc[at:at + 512]
                     flat = np.column_stack([_matrix(part["vector"]), np.zeros(len(part))])
                     # Lists beyond the ratio are searched too while the nearer ones hold too few vectors.
-                    near, distance = graph.value.closest(flat, lists)
+                    near, distance = graph.value.within(flat, ratio, enough)
                     before = np.cumsum(sizes[near], axis=1) - sizes[near]
                     row, nth = np.nonzero((distance <= ratio * distance[:, :1]) | (before <= k))
                     times = blocks[near[row, nth]]

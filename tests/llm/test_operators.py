@@ -127,6 +127,18 @@ def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     assert neighbours.nearest_neighbours(table.where("vec_id >= 900 and vec_id < 904"), F.lit(True)).count() == 0
 
 
+def test_centroid_search_ends_beyond_the_wanted_distance():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 4)).repeat(10, axis=0) * 10 + rng.normal(size=(400, 4))
+    rows = centres[::7] + rng.normal(size=(58, 4)) / 10
+    order, distance = neighbours.CentroidGraph(centres).within(rows, 1.5, 3)
+    assert np.isfinite(distance).mean() < 0.5
+    exact = np.sqrt(((rows[:, None] - centres) ** 2).sum(axis=2))
+    wanted = [set(np.flatnonzero(d <= max(1.5 * d.min(), np.sort(d)[2]))) for d in exact]
+    found = [set(o[np.isfinite(d)]) for o, d in zip(order, distance)]
+    assert np.mean([len(w & f) / len(w) for w, f in zip(wanted, found)]) >= 0.95
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     rows = [(some_text(k) + (" you vile blockhead" if k % 4 == 0 else ""), int(k % 4 == 0), k % 5 == 4) for k in range(400)]
     labelled = spark.createDataFrame(rows, "text string, toxic int, held_back boolean")
