@@ -30,8 +30,9 @@ from cartwise.llm.storage import stored
 COPIES = 4             # posting lists that a boundary vector may enter
 COPY_RATIO = 1.05      # and how much farther than the closest they may lie
 NEIGHBOURS = 24        # links of each centroid in the graph to its closest ones
-FAR_LINKS = 6          # and to any others
-LEAST_WALK = 12        # centroids that every search goes on for, lest it ends in the wrong region
+BACK_LINKS = 16        # and to centroids that count it among their closest
+ENTRIES = 4            # centroids measured first, times the root of their number
+LEAST_WALK = 32        # centroids that every search goes on for, lest it ends in the wrong region
 BLOCK_ROWS = 8_192     # rows of a posting list searched by one task at a time
 
 
@@ -78,10 +79,15 @@ class CentroidGraph:
             distance = _distances(centres[k:k + 1024], centres)
             links.append(np.argsort(distance, axis=1, kind="stable")[:, 1:NEIGHBOURS + 1])
         near = np.concatenate(links)
-        # A ring keeps the graph in one piece, and far links lead out of groups that only know themselves.
+        # Centroids that are nobody's closest need links towards them: each gets some from the closest with room.
+        back, used = np.tile(np.arange(len(centres))[:, None], BACK_LINKS), np.zeros(len(centres), int)
+        for k, closest in enumerate(near):
+            giving = closest[used[closest] < BACK_LINKS][:BACK_LINKS // 2]
+            back[giving, used[giving]] = k
+            used[giving] += 1
+        # A ring keeps the graph in one piece.
         ring = (np.arange(len(centres)) + 1) % len(centres)
-        far = np.random.default_rng(len(centres)).integers(0, len(centres), (len(centres), FAR_LINKS))
-        self.links = np.column_stack([near, far, ring, np.roll(np.arange(len(centres)), 1)])
+        self.links = np.column_stack([near, back, ring, np.roll(np.arange(len(centres)), 1)])
 
     def closest(self, rows: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``wanted`` closest centroids to each row found by best-first search, and their distances."""
@@ -99,7 +105,7 @@ class CentroidGraph:
         every = np.arange(n)
         distance = np.full((n, lists), np.inf)
         expanded = np.zeros((n, lists), bool)
-        entry = np.linspace(0, lists - 1, min(lists, 8 + math.isqrt(lists))).astype(int)
+        entry = np.linspace(0, lists - 1, min(lists, 8 + ENTRIES * math.isqrt(lists))).astype(int)
         distance[:, entry] = _distances(rows, self.centres[entry])
         active = every
         while len(active):
