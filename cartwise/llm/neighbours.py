@@ -94,11 +94,12 @@ class CentroidGraph:
         order, distance = self.within(rows, 0.0, wanted)
         return order[:, :wanted], distance[:, :wanted]
 
-    def within(self, rows: np.ndarray, ratio: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, rows: np.ndarray, ratio: float, least: int, usual: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Centroids up to ``ratio`` times as far from each row as its closest one, and the ``least`` closest anyway.
 
-        All centroids are returned, nearest first, with their distances.  The search ends
-        beyond the wanted ones; those it never measured come last, infinitely far away.
+        A closest one nearer than ``usual`` counts as that far away.  All centroids are
+        returned, nearest first, with their distances.  The search ends beyond the wanted
+        ones; those it never measured come last, infinitely far away.
         """
         n, lists = len(rows), len(self.centres)
         wanted = min(max(least, LEAST_WALK), lists)
@@ -110,7 +111,7 @@ class CentroidGraph:
         active = every
         while len(active):
             known = distance[active]
-            bound = np.maximum(np.partition(known, wanted - 1, axis=1)[:, wanted - 1], ratio * known.min(axis=1))
+            bound = np.maximum(np.partition(known, wanted - 1, axis=1)[:, wanted - 1], ratio * np.maximum(known.min(axis=1), usual))
             waiting = np.where(expanded[active], np.inf, known)
             best = waiting.argmin(axis=1)
             nearest = waiting[np.arange(len(active)), best]
@@ -214,15 +215,18 @@ class Index:
                  .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).toPandas())
         flat = np.column_stack([queries, np.zeros(len(queries))])
         distance = _distances(flat, self.graph.value.centres)
-        needed = [distance[q, lists].min() / distance[q].min()
+        # A vector right beside a centroid has neighbours as far away as others have.
+        nearest = distance.min(axis=1)
+        self.usual = float(np.median(nearest))
+        needed = [distance[q, lists].min() / max(nearest[q], self.usual)
                   for q, key, lists in zip(found["q"], found["key"], found["lists"])
-                  if key != names[q] and distance[q].min() > 0]
+                  if key != names[q] and max(nearest[q], self.usual) > 0]
         return float(np.quantile(needed, recall)) if needed else 1.0
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The ``k`` nearest of each row of ``queries`` (``vec_id``, ``vector``), its own id left out."""
         asked = stored(queries.groupBy("vector").agg(F.min("vec_id").alias("query")), "queries")
-        graph, sizes, blocks, ratio, k = self.graph, self.sizes, self.blocks, self.ratio, self.k
+        graph, sizes, blocks, ratio, usual, k = self.graph, self.sizes, self.blocks, self.ratio, self.usual, self.k
         # So many lists hold more than k vectors, whichever they are.
         enough = int(np.searchsorted(np.cumsum(np.sort(sizes)), k, "right")) + 1
 
@@ -232,9 +236,9 @@ class Index:
                     part = batch.iloc[at:at + 512]
                     flat = np.column_stack([_matrix(part["vector"]), np.zeros(len(part))])
                     # Lists beyond the ratio are searched too while the nearer ones hold too few vectors.
-                    near, distance = graph.value.within(flat, ratio, enough)
+                    near, distance = graph.value.within(flat, ratio, enough, usual)
                     before = np.cumsum(sizes[near], axis=1) - sizes[near]
-                    row, nth = np.nonzero((distance <= ratio * distance[:, :1]) | (before <= k))
+                    row, nth = np.nonzero((distance <= ratio * np.maximum(distance[:, :1], usual)) | (before <= k))
                     times = blocks[near[row, nth]]
                     row, nth = np.repeat(row, times), np.repeat(nth, times)
                     block = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
