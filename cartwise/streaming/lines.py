@@ -22,9 +22,18 @@ def line_stream(spark: SparkSession, landing: str, schema, max_files: int | None
     return reader.parquet(landing)
 
 
-def _run(df: DataFrame, handler, checkpoint: str, name: str, mode: str = "append") -> StreamingQuery:
-    query = (df.writeStream.queryName(name).foreachBatch(handler).outputMode(mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _run(df: DataFrame, handler, checkpoint: str, name: str, mode: str = "append",
+         state_partitions: int | None = None) -> StreamingQuery:
+    writer = (df.writeStream.queryName(name).foreachBatch(handler).outputMode(mode)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    # A stream keeps the settings it was started with.
+    conf, key = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    try:
+        conf.set(key, str(state_partitions or before))
+        query = writer.start()
+    finally:
+        conf.set(key, before)
     query.awaitTermination()
     return query
 
@@ -61,13 +70,19 @@ def with_first_baskets(lines: DataFrame, keys: list[str], measures: list[str]) -
         .unionByName(firsts, allowMissingColumns=True)
 
 
-def _run_totals(totals: DataFrame, keys: list[str], table: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Merge the keys that each micro-batch changes, with their new totals, into the result table."""
-    return _run(totals, lambda batch, batch_id: sinks.write_changes(batch, table, batch_id, *keys), checkpoint, name, "update")
+def _run_totals(totals: DataFrame, keys: list[str], table: str, checkpoint: str, name: str,
+                state_partitions: int | None) -> StreamingQuery:
+    """Merge the keys that each micro-batch changes, with their new totals, into the result table.
+
+    Every micro-batch saves each of the ``state_partitions``, so there should be no more than the
+    baskets need; the session's shuffle partitions by default.  The first run decides for good.
+    """
+    return _run(totals, lambda batch, batch_id: sinks.write_changes(batch, table, batch_id, *keys), checkpoint, name,
+                "update", state_partitions)
 
 
 def weekly_spend_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
-                        max_files: int | None = None) -> StreamingQuery:
+                        max_files: int | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running spend, units, lines and distinct baskets per stored (year, week) in ``<out>/totals``.
 
     Read the table with :func:`cartwise.streaming.sinks.read_newest`.
@@ -76,11 +91,11 @@ def weekly_spend_stream(spark: SparkSession, landing: str, schema, out_dir: str,
     totals = with_first_baskets(lines, ["year", "week_num"], ["spend", "units"]).groupBy("year", "week_num").agg(
         F.sum("spend").cast("decimal(25,4)").alias("total_spend"), F.sum("units").alias("total_units"),
         F.sum("line").alias("lines"), F.sum("basket").alias("baskets"))
-    return _run_totals(totals, ["year", "week_num"], f"{out_dir}/totals", checkpoint, "weekly_spend")
+    return _run_totals(totals, ["year", "week_num"], f"{out_dir}/totals", checkpoint, "weekly_spend", state_partitions)
 
 
 def household_activity_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
-                              max_files: int | None = None) -> StreamingQuery:
+                              max_files: int | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Lifetime activity per household in ``<out>/households``, updated as lines arrive.
 
     Read the table with :func:`cartwise.streaming.sinks.read_newest`.
@@ -91,4 +106,5 @@ def household_activity_stream(spark: SparkSession, landing: str, schema, out_dir
         F.sum("spend").cast("decimal(25,4)").alias("spend_lifetime"), F.sum("basket").alias("transactions_lifetime"),
         F.sum("line").alias("lines"), F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"))
-    return _run_totals(activity, ["hshd_num"], f"{out_dir}/households", checkpoint, "household_activity")
+    return _run_totals(activity, ["hshd_num"], f"{out_dir}/households", checkpoint, "household_activity",
+                       state_partitions)

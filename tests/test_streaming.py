@@ -70,3 +70,12 @@ def test_result_table_is_read_from_its_last_whole_version(spark, scratch_dir, mo
     # A whole version that is still being written does not count.
     os.makedirs(f"{table}/since=9/micro_batch=9")
     assert {r.k: r.total for r in read_newest(spark, table, "k").collect()} == expected
+
+
+def test_state_has_as_many_partitions_as_asked_for(spark, scratch_dir):
+    schema, before = spark.createDataFrame([], SCHEMA).schema, spark.conf.get("spark.sql.shuffle.partitions")
+    _land(spark, scratch_dir, "1", [(1, 7, "2020-01-05", "1.5", 1), (2, 7, "2020-01-05", "1", 1)])
+    L.weekly_spend_stream(spark, f"{scratch_dir}/landing/*", schema, f"{scratch_dir}/a", f"{scratch_dir}/ca", state_partitions=3)
+    assert len([name for name in os.listdir(f"{scratch_dir}/ca/state/0") if name.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert [(r.lines, r.baskets) for r in read_newest(spark, f"{scratch_dir}/a/totals", "year", "week_num").collect()] == [(2, 2)]
