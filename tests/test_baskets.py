@@ -87,3 +87,5 @@ def test_frequent_sets_over_several_blocks_of_baskets(spark):
     # Baskets are counted as bitmaps, which take a small part of the space of their lists.
     blocks = M.basket_bitmaps(sets).collect()
     assert sum(b["baskets"] for b in blocks) == 30_000 and sum(len(b["bits"]) for b in blocks) < 30_000
+    rules = {(tuple(r["antecedent"]), r["consequent"]): (r["confidence"], r["lift"]) for r in M.association_rules(sets, 0.25).collect()}
+    assert len(rules) == 9 and rules[("bread",), "jam"] == (0.5, 2.0)
