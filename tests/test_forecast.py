@@ -47,3 +47,11 @@ def test_forecast_model_and_coming_days_are_stored(spark, small_root, scratch_di
     active = FO.active_households(visits, FE.activity_windows(visits).end_date)
     coming = spark.read.parquet(f"{scratch_dir}/coming")
     assert coming.columns == ["hshd_num", "stop_probability"] and coming.count() == active.count()
+
+
+def test_training_rows_are_shared_out_and_keep_their_order(spark):
+    from cartwise.plans.forecast import _in_fixed_order
+
+    rows = spark.range(50_000).withColumnRenamed("id", "hshd_num")
+    once, again = (_in_fixed_order(rows.repartition(n)).rdd.glom().collect() for n in (3, 5))
+    assert len(once) >= 3 and max(map(len, once)) < 25_000 and once == again
