@@ -107,3 +107,12 @@ def test_hit_rate_covers_every_basket_not_learned_from(spark, small_root):
     rows = recommendation_hit_rate(spark, small_root).collect()
     assert sum(r.baskets for r in rows) == len(larger - learned)
     assert all(0 <= r.hits <= r.baskets for r in rows)
+
+
+def test_baskets_are_read_once_for_all_hidden_items(spark, scores, vocabulary):
+    # Made-up baskets.
+    baskets = spark.createDataFrame([(1, ["A", "B"]), (2, ["A", "C"])], "basket_num long, items array<string>")
+    hits = AS.hidden_item_hits(baskets, AS.rank_predictors(scores, vocabulary), "basket_num")
+    plan = hits._jdf.queryExecution().withCachedData().toString()
+    assert plan.count("InMemoryRelation") >= 2 and "LogicalRDD [basket_num" not in plan.split("InMemoryRelation")[0]
+    assert sum(r.baskets for r in hits.collect()) == 2
