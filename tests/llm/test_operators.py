@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm import bpe, decontamination, html_text, line_dedup, neighbours, quality, secrets, simhash, toxicity, warc
 from cartwise.llm.labels import with_labels
-from cartwise.llm.ngrams import discounts
+from cartwise.llm.ngrams import discounts, ngram_counts
 from cartwise.llm.page_layouts import labelled_pages
 from cartwise.llm.queries import tokenizer_file
 
@@ -149,6 +149,44 @@ def test_toxicity_tells_held_out_texts_apart(spark):
     assert {r.toxicity for r in alone.score(new).collect()} == {0.0}
 
 
+def test_toxicity_tells_words_of_other_scripts_apart(spark):
+    # Made up for the test: two short words, one of them only in texts labelled toxic.
+    rows = [(f"{some_text(k)} {'гад' if k % 2 else 'жаз'} {some_text(k + 500)}", k % 2, k % 5 == 4) for k in range(300)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int, held_back boolean"))
+    new = spark.createDataFrame([(f"{some_text(k)} {w} {some_text(k + 1)}", y) for k in range(900, 910)
+                                 for w, y in (("гад", 1), ("жаз", 0))], "text string, y int")
+    assert all((r.toxicity >= 0.5) == r.y for r in model.score(new).collect())
+
+
+def test_evidence_equals_the_formula(spark):
+    texts = {1: [some_text(k, 20) + " злой 12" for k in range(5)], 0: [some_text(k, 20) + " добрый 34" for k in range(20, 30)]}
+    grams = {y: Counter() for y in texts}
+    for y, bodies in texts.items():
+        for body in bodies:
+            data = b"   " + body.encode()
+            grams[y].update(data[k:k + 4] for k in range(len(data) - 3))
+    levels = [set(grams[0]) | set(grams[1])]
+    for _ in range(3):
+        levels.append(Counter(g[1:] for g in levels[-1]))
+
+    def mixed(counts, gram, lower):
+        sizes = Counter(counts.values())
+        steps = discounts(*[sizes[k] for k in (1, 2, 3, 4)])
+        row = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not row:
+            return lower
+        return (counts[gram] - steps[min(counts[gram], 3)] + sum(steps[min(n, 3)] for n in row) * lower) / sum(row)
+
+    rows = [(t, y) for y, bodies in texts.items() for t in bodies]
+    table = toxicity.compare_classes(ngram_counts(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic"))
+    for gram in [*random.Random(1).sample(sorted(levels[0]), 40), "злой"[:2].encode(), b"the#", b"####"]:
+        shared = 1 / 256
+        for level, size in zip(reversed(levels[1:]), (1, 2, 3)):
+            shared = mixed(level, gram[-size:], shared)
+        wanted = math.log(mixed(grams[1], gram, shared)) - math.log(mixed(grams[0], gram, shared))
+        assert table.of(np.array([int.from_bytes(gram, "big")], np.uint32))[0] == pytest.approx(wanted, abs=1e-5)
+
+
 def test_every_label_reaches_its_text(spark):
     docs = spark.createDataFrame([(k, f"text {k}") for k in range(50)], "doc_id long, text string")
     labels = spark.createDataFrame([(k, k % 2) for k in range(10, 60)], "doc_id long, toxic int")
