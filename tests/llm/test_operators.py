@@ -202,7 +202,7 @@ def test_quality_rejects_noise_and_keeps_clean_texts(spark):
 
 
 def bits_per_word(trusted, text):
-    """Word pairs with Kneser-Ney smoothing, straight from the formula; single counts are discounted wholly."""
+    """Word pairs with Kneser-Ney smoothing, straight from the formula."""
     def pairs_of(body):
         words = (body or "").split()
         return list(zip(["<s>", *words], [*words, "</s>"]))
@@ -214,7 +214,7 @@ def bits_per_word(trusted, text):
 
     def steps(counts):
         sizes = Counter(counts.values())
-        return [0, 1, *discounts(*[sizes[k] for k in (1, 2, 3, 4)])[2:]]
+        return discounts(*[sizes[k] for k in (1, 2, 3, 4)])
 
     high, low = steps(pairs), steps(contexts)
     spare = sum(low[min(n, 3)] for n in contexts.values()) / len(pairs)
@@ -241,6 +241,15 @@ def test_perplexity_equals_the_formula_whatever_is_sent_or_joined(spark, odd_doc
         assert row.bits == pytest.approx(bits_per_word(trusted, texts[row.doc_id]))
 
 
+def test_pairs_seen_once_are_known_to_the_quality_model(spark):
+    trusted = [some_text(k) for k in range(40)] + ["violet harbour lantern"]
+    model = quality.train(spark.createDataFrame([(t,) for t in trusted], "text string"))
+    docs = spark.createDataFrame([(1, "violet harbour lantern", "en"), (2, "lantern violet harbour", "en")],
+                                 "doc_id long, text string, lang string")
+    bits = {r.doc_id: r.bits for r in quality.perplexities(docs, model).collect()}
+    assert bits[1] < bits[2] - 1
+
+
 def test_without_trusted_texts_or_documents_nothing_is_rejected(spark, odd_docs):
     nobody = odd_docs.where("false").select("doc_id")
     assert quality.keep_good(odd_docs, nobody).count() == odd_docs.count()
