@@ -48,12 +48,11 @@ def clean_lines_stream(spark: SparkSession, landing: str, schema, households: Da
     clean_table, quarantine_table = f"{out_dir}/clean", f"{out_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = C.flag_line_problems(batch, households, products).cache()
-        sinks.write_batch(C.clean_purchase_lines(flagged.drop("purchase_date", "reasons")), clean_table, batch_id)
-        sinks.write_batch(flagged.where(F.size("reasons") > 0).select(
-            "basket_num", "hshd_num", "product_num", "purchase_raw", "loaded_at", "reasons"),
-            quarantine_table, batch_id)
-        flagged.unpersist()
+        # Reading the files again costs less than keeping a large batch in memory.
+        sinks.write_batch(C.clean_purchase_lines(batch), clean_table, batch_id)
+        unknown = C.unknown_households(batch, households)
+        sinks.write_batch(C.quarantine_purchase_lines(batch, households, products, unknown), quarantine_table, batch_id)
+        unknown.unpersist()
 
     return _run(line_stream(spark, landing, schema, max_files), handle, checkpoint, "clean_lines")
 

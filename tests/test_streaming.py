@@ -79,3 +79,23 @@ def test_state_has_as_many_partitions_as_asked_for(spark, scratch_dir):
     assert len([name for name in os.listdir(f"{scratch_dir}/ca/state/0") if name.isdigit()]) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert [(r.lines, r.baskets) for r in read_newest(spark, f"{scratch_dir}/a/totals", "year", "week_num").collect()] == [(2, 2)]
+
+
+def test_lines_are_cleaned_and_held_without_keeping_the_batch(spark, scratch_dir, monkeypatch):
+    schema, plans, write = spark.createDataFrame([], SCHEMA).schema, [], sinks.write_batch
+
+    def noted(df, table, batch_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(sinks, "write_batch", noted)
+    _land(spark, scratch_dir, "1", [(1, 7, "2020-01-05", "1.5", 1), (2, 9, "soon", "1", 1), (3, None, "2020-01-05", "1", 1)])
+    L.clean_lines_stream(spark, f"{scratch_dir}/landing/*", schema, spark.createDataFrame([(7,), (7,)], "hshd_num bigint"),
+                         spark.createDataFrame([(1,)], "product_num bigint"), f"{scratch_dir}/out", f"{scratch_dir}/c")
+    clean = sinks.read_batches(spark, f"{scratch_dir}/out/clean")
+    assert {(r.basket_num, r.purchase_date) for r in clean.collect()} == {(1, dt.date(2020, 1, 5)), (2, None), (3, dt.date(2020, 1, 5))}
+    held = sinks.read_batches(spark, f"{scratch_dir}/out/quarantine")
+    assert {r.basket_num: r.reasons for r in held.collect()} == {2: ["bad_date", "unknown_household"], 3: ["no_household"]}
+    # Of what is kept in memory, only the unknown households are read.
+    assert len(plans) == 2 and "InMemoryRelation" not in plans[0]
+    assert all("purchase_raw" not in line for line in plans[1].splitlines() if "InMemoryRelation" in line)
