@@ -110,6 +110,16 @@ def test_alignment_equals_comparing_every_end(spark):
     assert token_alignment.link_support(nothing).count() == 0
 
 
+def test_known_words_are_aligned_without_reading_their_tokens_again():
+    with open(tokenizer_file(), encoding="utf-8") as first, open(piece_model_file(), "rb") as second:
+        aligner = token_alignment.Aligner(first.read(), second.read())
+    (n_a, n_b, groups, pairs), = aligner.align(["the river and the stone"])
+    aligner.bytes_a = [None] * len(aligner.bytes_a)
+    (again_a, again_b, again, same), = aligner.align(["the river and the stone"])
+    assert (again_a, again_b, again, same.tolist()) == (n_a, n_b, groups, pairs.tolist())
+    assert groups.count(";") + 1 == len(pairs) > 0
+
+
 def test_rare_pairs_are_counted_like_frequent_ones(spark, monkeypatch):
     docs = spark.createDataFrame([(k, " ".join(WORDS[k % 7:])) for k in range(40)], "doc_id long, text string")
     aligned = token_alignment.align_documents(docs, tokenizer_file(), piece_model_file()).cache()
