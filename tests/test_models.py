@@ -46,6 +46,27 @@ def test_compared_models_are_ranked_and_the_winner_is_used(spark, small_root):
     assert {r.feature for r in curves} == {"spend_recent_30", "spend_drop_pct"}
 
 
+def test_boosting_uses_one_task_per_core_unless_tasks_grow_too_large(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 10 * cores)
+    assert MO.one_task_per_core(rows, 1000).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(MO, "MOST_ROWS_PER_TASK", -(-1000 // (2 * cores)))
+    assert MO.one_task_per_core(rows, 1000).rdd.getNumPartitions() > cores
+    assert not MO.gradient_boosting().getCacheNodeIds()
+
+
+def test_explaining_the_best_model_derives_the_households_once(spark, small_root, monkeypatch):
+    from cartwise.plans import explain
+
+    rows, stats = P.training_frame(spark, small_root)
+    model = MO.train_logistic(rows.where("split = 'train'"), stats)
+    monkeypatch.setattr(explain, "best_model", lambda *_: ("logistic_regression", model, stats))
+    derived, features = [], P.FE.churn_features
+    monkeypatch.setattr(P.FE, "churn_features", lambda *a, **k: derived.append(1) or features(*a, **k))
+    assert explain.explain_best_model(spark, small_root).count() > 0
+    assert len(derived) == 1
+
+
 def test_forest_learns_from_a_bounded_share_of_every_class(spark):
     rows = spark.range(20_000).select(F.col("id").alias("hshd_num"), (F.col("id") % 4 == 0).cast("int").alias("churn"))
     counts = MO.class_counts(rows)
